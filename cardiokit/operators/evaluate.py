@@ -253,3 +253,19 @@ def metric_winners(metrics: DataFrame, first: str = "ann", second: str = "svm")
                              F.when(a_wins, F.lit(first.upper())).otherwise(F.lit(second.upper()))
                              .alias("winner")))
     return pivot.select(F.inline(F.array(*rows)))
+
+
+def calibration_bins(scores: DataFrame, by=("model", "split"), bins: int = 10) -> DataFrame:
+    """Reliability table: per group and probability bin, rows, mean score, observed rate.
+
+    Bins are ``[k / bins, (k + 1) / bins)``, the last one closed; scores
+    outside [0, 1] fall in the end bins. A well-calibrated model has
+    ``observed_rate`` close to ``mean_score`` in every bin.
+    """
+    k = F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (scores.withColumn("bin", k).groupBy(*by, "bin").agg(
+                F.count(F.lit(1)).cast("bigint").alias("rows"),
+                F.avg("score").alias("mean_score"),
+                F.avg(F.col("label").cast("double")).alias("observed_rate"))
+            .select(*by, "bin", (F.col("bin") / bins).alias("bin_start"),
+                    ((F.col("bin") + 1) / bins).alias("bin_end"), "rows", "mean_score", "observed_rate"))

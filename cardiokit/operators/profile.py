@@ -261,8 +261,15 @@ _MOMENTS = T.StructType([
 
 
 def _partition_moments(pairs, names):
-    """Per-partition centred moments of each pair over rows where both are present."""
+    """Per-partition centred moments of each pair over rows where both are present.
+
+    Columns are shifted by their partition mean first, so the sums of
+    squares below lose no precision to cancellation; all pairs then come
+    from four matrix products.
+    """
     index = {n: k for k, n in enumerate(names)}
+    ia = [index[a] for a, _ in pairs]
+    ib = [index[b] for _, b in pairs]
 
     def run(batches):
         import numpy as np
@@ -274,22 +281,34 @@ def _partition_moments(pairs, names):
         table = pa.Table.from_batches(parts)
         x = np.column_stack([table.column(n).to_numpy(zero_copy_only=False).astype("float64")
                              for n in names])
-        present = ~np.isnan(x)
-        out = {f.name: [] for f in _MOMENTS.fields}
-        for a, b in pairs:
-            ia, ib = index[a], index[b]
-            both = present[:, ia] & present[:, ib]
-            n = int(both.sum())
-            if n == 0:
-                continue
-            xa, xb = x[both, ia], x[both, ib]
-            ma, mb = xa.mean(), xb.mean()
-            da, db = xa - ma, xb - mb
-            for key, val in (("a", a), ("b", b), ("n", n), ("mean_a", ma), ("mean_b", mb),
-                             ("m2_a", float(da @ da)), ("m2_b", float(db @ db)),
-                             ("c_ab", float(da @ db)), ("min_a", xa.min()), ("max_a", xa.max()),
-                             ("min_b", xb.min()), ("max_b", xb.max())):
-                out[key].append(val)
+        m = ~np.isnan(x)
+        mf = m.astype("float64")
+        with np.errstate(invalid="ignore"):
+            shift = np.where(m.any(0), np.nanmean(np.where(m, x, np.nan), axis=0), 0.0)
+        xs = np.where(m, x - shift, 0.0)
+        n = mf.T @ mf
+        s = xs.T @ mf
+        q = (xs * xs).T @ mf
+        c = xs.T @ xs
+        lo = np.stack([np.where(m & m[:, [k]], x, np.inf).min(0) for k in range(len(names))], 1)
+        hi = np.stack([np.where(m & m[:, [k]], x, -np.inf).max(0) for k in range(len(names))], 1)
+        n_ab = n[ia, ib]
+        keep = n_ab > 0
+        safe = np.where(keep, n_ab, 1.0)
+        mean_a = s[ia, ib] / safe
+        mean_b = s[ib, ia] / safe
+        m2_a = np.maximum(q[ia, ib] - safe * mean_a ** 2, 0.0)
+        m2_b = np.maximum(q[ib, ia] - safe * mean_b ** 2, 0.0)
+        c_ab = c[ia, ib] - safe * mean_a * mean_b
+        out = {
+            "a": [a for (a, _), k in zip(pairs, keep) if k],
+            "b": [b for (_, b), k in zip(pairs, keep) if k],
+            "n": n_ab[keep].astype("int64"),
+            "mean_a": (mean_a + shift[ia])[keep], "mean_b": (mean_b + shift[ib])[keep],
+            "m2_a": m2_a[keep], "m2_b": m2_b[keep], "c_ab": c_ab[keep],
+            "min_a": lo[ia, ib][keep], "max_a": hi[ia, ib][keep],
+            "min_b": lo[ib, ia][keep], "max_b": hi[ib, ia][keep],
+        }
         schema = pa.schema([(f.name, pa.string() if f.name in ("a", "b")
                              else pa.int64() if f.name == "n" else pa.float64())
                             for f in _MOMENTS.fields])

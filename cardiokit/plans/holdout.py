@@ -72,3 +72,8 @@ def evaluate_holdout_scores(spark: SparkSession, folder: str, output: str | None
     ev.confusion_matrix(metrics).write.mode("error").parquet(f"{out}/confusion")
     ev.roc_curve(result["test"]).write.mode("error").parquet(f"{out}/roc")
     return metrics.select("model", "threshold", "tn", "fp", "fn", "tp", *ev.METRICS)
+
+
+def calibration_bins(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed positive rate per probability bin, model and split."""
+    return ev.calibration_bins(_usable(spark, folder), bins=bins)

@@ -82,3 +82,14 @@ def test_classification_report_rows(spark):
         "0", "1", "accuracy", "macro avg", "weighted avg"}
     assert rows["accuracy"].support == 8 and rows["0"].support == 4
     assert np.isclose(rows["macro avg"].f1, 0.75)
+
+
+def test_calibration_bins_against_pandas(spark):
+    usable = ev.usable_scores(tables.holdout_scores(spark, folder("sf0.001")))
+    got = {(r.model, r.split, r.bin): (r.rows, r.observed_rate) for r in ev.calibration_bins(usable).collect()}
+    pdf = usable.toPandas()
+    pdf["bin"] = np.clip(np.floor(pdf.score * 10), 0, 9).astype(int)
+    exp = pdf.groupby(["model", "split", "bin"]).label.agg(["count", "mean"])
+    assert len(got) == len(exp)
+    for key, (n, rate) in got.items():
+        assert n == exp.loc[key, "count"] and rate == pytest.approx(exp.loc[key, "mean"])
