@@ -23,10 +23,18 @@ def mlp_forward(x: np.ndarray, layers) -> np.ndarray:
     return sigmoid((h2 @ w3 + b3).reshape(-1))
 
 
-def rbf_kernel(x: np.ndarray, z: np.ndarray, gamma: float) -> np.ndarray:
-    """``exp(-gamma * |x_i - z_k|^2)`` for every row pair, as an (n, m) matrix."""
-    d2 = (x * x).sum(1)[:, None] + (z * z).sum(1)[None, :] - 2.0 * (x @ z.T)
-    return np.exp(-gamma * np.maximum(d2, 0.0))
+def rbf_kernel(x: np.ndarray, z: np.ndarray, gamma: float, block: int = 256) -> np.ndarray:
+    """``exp(-gamma * |x_i - z_k|^2)`` for every row pair, as an (n, m) matrix.
+
+    Distances come from exact differences (so a row against itself gives
+    exactly 1 and the kernel is symmetric), a block of rows at a time to
+    bound memory.
+    """
+    out = np.empty((x.shape[0], z.shape[0]))
+    for start in range(0, x.shape[0], block):
+        d = x[start:start + block, None, :] - z[None, :, :]
+        out[start:start + block] = np.exp(-gamma * np.einsum("ijk,ijk->ij", d, d))
+    return out
 
 
 def rbf_margin(x: np.ndarray, support: np.ndarray, dual: np.ndarray, gamma: float,

@@ -52,8 +52,7 @@ def roc_points(scores: DataFrame, by=("model",), buckets: int = ranking.DEFAULT_
     by = list(by)
     counts = score_counts(scores, by)
     run = ranking.running_totals_desc(counts, by, "score", ["pos", "neg"], buckets)
-    totals = class_totals(scores, by)
-    return (run.join(totals, by)
+    return (run.withColumnRenamed("total_pos", "P").withColumnRenamed("total_neg", "N")
             .withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp")
             .withColumnRenamed("prev_pos", "tp_prev").withColumnRenamed("prev_neg", "fp_prev")
             .withColumnRenamed("next_pos", "tp_next").withColumnRenamed("next_neg", "fp_next"))

@@ -33,8 +33,8 @@ def running_totals_desc(df: DataFrame, by, score: str, sums, buckets: int = DEFA
 
     ``df`` must hold one row per (group, score). Adds ``cum_<c>`` for each
     column, ``prev_<c>`` (the running sum at the previous row, NULL on the
-    first row of a group) and ``next_<c>`` (at the next row, NULL on the
-    last), plus ``_bucket``.
+    first row of a group), ``next_<c>`` (at the next row, NULL on the
+    last), ``total_<c>`` (the group's total), plus ``_bucket``.
     """
     by = list(by)
     sums = list(sums)
@@ -43,9 +43,11 @@ def running_totals_desc(df: DataFrame, by, score: str, sums, buckets: int = DEFA
         *[F.sum(c).alias(f"_t_{c}") for c in sums],
         F.max_by(F.struct(*[F.col(c) for c in sums]), F.col(score)).alias("_first"))
     order = Window.partitionBy(*by).orderBy("_bucket")
+    group = Window.partitionBy(*by)
     offsets = totals.select(
         *by, "_bucket",
         *[(F.sum(f"_t_{c}").over(order) - F.col(f"_t_{c}")).alias(f"_before_{c}") for c in sums],
+        *[F.sum(f"_t_{c}").over(group).alias(f"total_{c}") for c in sums],
         F.lead("_first").over(order).alias("_next_first"),
         F.lag("_bucket").over(order).isNull().alias("_first_bucket"))
     joined = x.join(offsets, [*by, "_bucket"])

@@ -97,3 +97,16 @@ def test_rate_schedule_and_stopping(spark):
     lrs = [h["lr"] for h in net.history]
     assert len(net.history) == 6
     assert lrs == [0.0] * 6
+
+
+def test_kernel_values_laws(spark):
+    rng = np.random.default_rng(2)
+    pts = [(i, list(map(float, rng.normal(size=4)))) for i in range(30)]
+    df = spark.createDataFrame(pts, "record_id long, features array<double>")
+    z = np.array([p[1] for p in pts[:5]])
+    rows = svm.kernel_values(df, np.arange(5), z, 0.25).collect()
+    k = {(r.record_id, r.landmark_id): r.k for r in rows}
+    assert len(k) == 150
+    assert all(0 < v <= 1 for v in k.values())
+    assert all(k[(i, i)] == 1.0 for i in range(5))
+    assert all(k[(a, b)] == k[(b, a)] for a in range(5) for b in range(5))
