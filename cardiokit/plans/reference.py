@@ -17,7 +17,10 @@ SHARED = {
                    "duplicate_summary", "source_file_quality"),
     "first_deliveries": ("dedupe_requests", "clamp_inputs", "clamp_audit", "input_warnings",
                          "risk_factors", "site_request_quality"),
-    "usable_scores": ("roc_auc", "youden_threshold"),
+    "usable_scores": ("roc_auc", "youden_threshold", "binary_metrics", "evaluate_holdout_scores",
+                      "confusion_matrix", "model_comparison", "metric_winners"),
+    "holdout_evaluation": ("binary_metrics", "evaluate_holdout_scores", "confusion_matrix",
+                           "model_comparison", "metric_winners"),
 }
 FRAGMENTS = tuple(SHARED)
 
