@@ -110,3 +110,19 @@ def test_kernel_values_laws(spark):
     assert all(0 < v <= 1 for v in k.values())
     assert all(k[(i, i)] == 1.0 for i in range(5))
     assert all(k[(a, b)] == k[(b, a)] for a in range(5) for b in range(5))
+
+
+def test_schedule_on_scripted_losses():
+    s = mlp.Schedule(0.001, stop_patience=4, rate_patience=2, rate_factor=0.5, min_lr=0.0003,
+                     rate_min_delta=0.01)
+    losses = [1.0, 0.9, 0.895, 0.894, 0.95, 0.96, 0.97]
+    trace = []
+    for epoch, loss in enumerate(losses, start=1):
+        improved, stop = s.update(epoch, loss)
+        trace.append((improved, stop, s.lr))
+    # 0.895 and 0.894 improve the best loss but not by the rate's minimum delta.
+    assert [t[0] for t in trace] == [True, True, True, True, False, False, False]
+    assert [t[2] for t in trace] == [0.001, 0.001, 0.001, 0.0005, 0.0005, 0.0003, 0.0003]
+    assert [t[1] for t in trace] == [False] * 6 + [False]
+    improved, stop = s.update(8, 0.99)
+    assert stop and s.best_epoch == 4
