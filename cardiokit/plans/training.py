@@ -1,9 +1,10 @@
 """Training jobs: split, scale, fit both models, tune thresholds, compare.
 
-All jobs start from the clean training table. The prepared table (split,
-fold and scaled features) is written once to the shared checkpoint folder,
-which cuts the lineage of the dedupe and the rank windows and lets every
-fit reread stored rows after a lost executor.
+All jobs start from the clean training table. The split table (clean rows
+with split and fold) is written once to the shared checkpoint folder, which
+cuts the lineage of the dedupe and the rank windows and lets every fit
+reread stored rows after a lost executor; scaled features are a projection
+over it.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ class Prepared:
         assigned = session.cut_lineage(S.stratified_split(rows, seed=seed))
         self.assigned = assigned
         self.scaler = S.Scaler.fit(assigned.filter(F.col("split") == "train"))
-        self.scaled = session.cut_lineage(assigned.select(
-            "record_id", "split", "fold", P.LABEL, self.scaler.array().alias("features")))
+        # A narrow projection over the stored split: no second materialisation needed.
+        self.scaled = assigned.select(
+            "record_id", "split", "fold", P.LABEL, self.scaler.array().alias("features"))
 
     def part(self, name: str) -> DataFrame:
         return self.scaled.filter(F.col("split") == name)
