@@ -19,6 +19,7 @@ SHARED = {
                          "risk_factors", "site_request_quality"),
     "usable_scores": ("roc_auc", "youden_threshold", "binary_metrics", "evaluate_holdout_scores",
                       "confusion_matrix", "model_comparison", "metric_winners"),
+    "class_quartiles": ("box_stats", "box_outliers", "violin_density"),
     "holdout_evaluation": ("binary_metrics", "evaluate_holdout_scores", "confusion_matrix",
                            "model_comparison", "metric_winners"),
 }
