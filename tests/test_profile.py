@@ -15,7 +15,7 @@ def test_describe_quartiles_linear(spark):
     df = frame(spark, [{"age": a} for a in (1, 2, 3, 4)])
     row = {r.feature: r for r in profile.describe_numeric(df).collect()}["age"]
     assert (row.q25, row.q50, row.q75) == (1.75, 2.5, 3.25)
-    assert row.count == 4 and row.mean == 2.5 and row.std == round(np.std([1, 2, 3, 4], ddof=1), 3)
+    assert row["count"] == 4 and row.mean == 2.5 and row.std == round(np.std([1, 2, 3, 4], ddof=1), 3)
 
 
 def test_box_quartiles_hazen_and_whiskers(spark):
@@ -58,7 +58,7 @@ def test_correlation_matches_pandas(spark):
 def test_histogram_width_and_decimal_bins(spark):
     df = frame(spark, [{"oldpeak": v} for v in (0.0, 0.3, 2.9, 6.2)])
     rows = [r for r in profile.histogram(df).collect() if r.feature == "oldpeak"]
-    starts = sorted((r.bin_start, r.bin_end, r.count) for r in rows)
+    starts = sorted((r.bin_start, r.bin_end, r["count"]) for r in rows)
     # width 0.5 gives 13 bins over 0.0-6.2; 0.2 would give 32
     assert starts == [(0.0, 0.5, 2), (2.5, 3.0, 1), (6.0, 6.5, 1)]
 
@@ -66,7 +66,7 @@ def test_histogram_width_and_decimal_bins(spark):
 def test_histogram_by_class_shares_edges(spark):
     df = frame(spark, [{"age": 30, "target": 0}, {"age": 70, "target": 1}, {"age": 31, "target": 1}])
     rows = [r for r in profile.histogram_by_class(df).collect() if r.feature == "age"]
-    assert sorted((r.target, r.bin_start, r.count) for r in rows) == [(0, 30.0, 1), (1, 30.0, 1), (1, 70.0, 1)]
+    assert sorted((r.target, r.bin_start, r["count"]) for r in rows) == [(0, 30.0, 1), (1, 30.0, 1), (1, 70.0, 1)]
     assert {r.bin_end - r.bin_start for r in rows} == {5.0}
 
 
