@@ -15,14 +15,15 @@ SQL_DIR = Path(__file__).with_name("sql")
 SHARED = {
     "clean_rows": ("drop_incomplete", "dedupe_rows", "clean_training_table", "conflicting_labels",
                    "duplicate_summary", "source_file_quality", "assemble_features",
-                   "request_feature_drift", "support_vector_counts"),
+                   "request_feature_drift", "support_vector_counts", "incremental_clean_merge"),
     "first_deliveries": ("dedupe_requests", "clamp_inputs", "clamp_audit", "input_warnings",
                          "risk_factors", "site_request_quality", "request_feature_drift"),
     "usable_scores": ("roc_auc", "youden_threshold", "binary_metrics", "evaluate_holdout_scores",
-                      "confusion_matrix", "model_comparison", "metric_winners"),
+                      "confusion_matrix", "model_comparison", "metric_winners", "calibration_bins",
+                      "roc_curve", "classification_report"),
     "class_quartiles": ("box_stats", "box_outliers", "violin_density"),
     "holdout_evaluation": ("binary_metrics", "evaluate_holdout_scores", "confusion_matrix",
-                           "model_comparison", "metric_winners"),
+                           "model_comparison", "metric_winners", "classification_report"),
 }
 FRAGMENTS = tuple(SHARED)
 
