@@ -209,10 +209,10 @@ def binned_counts(df: DataFrame, features, max_bins: int, by=()) -> DataFrame:
     """
     vc = value_counts(df, features, by=by)
     vc = vc.withColumn("dec", F.col("value").cast(_DEC))
-    per_feature = Window.partitionBy("feature")
-    lo = F.min("dec").over(per_feature)
-    hi = F.max("dec").over(per_feature)
-    binned = vc.withColumn("w", _width_expr(lo, hi, max_bins))
+    # One row per feature: the range that fixes its bin width.
+    span = vc.groupBy("feature").agg(F.min("dec").alias("lo"), F.max("dec").alias("hi"))
+    widths = span.select("feature", _width_expr(F.col("lo"), F.col("hi"), max_bins).alias("w"))
+    binned = vc.join(F.broadcast(widths), "feature")
     binned = binned.withColumn("start", F.floor(F.col("dec") / F.col("w")) * F.col("w"))
     return (binned.groupBy("feature", *by, "start", "w")
             .agg(F.sum("count").cast("bigint").alias("count"))
@@ -467,9 +467,9 @@ def violin_density(df: DataFrame, points: int = 100) -> DataFrame:
     each grid point once, weighted by its count.
     """
     vc = class_value_counts(df)
-    group = Window.partitionBy("feature", P.LABEL)
-    with_mean = vc.withColumn(
-        "mean", F.sum(F.col("value") * F.col("count")).over(group) / F.sum("count").over(group))
+    means = vc.groupBy("feature", P.LABEL).agg(
+        (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"))
+    with_mean = vc.join(F.broadcast(means), ["feature", P.LABEL])
     moments = with_mean.groupBy("feature", P.LABEL).agg(
         F.sum("count").alias("n"),
         F.sum(F.col("count") * (F.col("value") - F.col("mean")) ** 2).alias("ss"),

@@ -8,6 +8,7 @@ BASE = dict(age=50, sex="male", cp=2, trestbps=120, chol=220, fbs=0, restecg=0,
 
 
 def frame(spark, rows):
+    """Raw rows in the stored layout; the clinical values are made up for the tests."""
     full = []
     for k, r in enumerate(rows, start=1):
         v = {**BASE, **r}

@@ -18,6 +18,7 @@ T0 = dt.datetime(2025, 3, 1, 8, 0)
 
 
 def requests(spark, rows):
+    """Scoring requests in the stored layout; the values are made up for the tests."""
     out = []
     for k, r in enumerate(rows, start=1):
         v = {**DEFAULT, **r}

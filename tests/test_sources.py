@@ -56,6 +56,7 @@ def test_two_workbooks_blank_header_attributes_empty_cells(spark):
     b = make_xlsx([["target", "age"], [1, 44]])
     listing = spark.createDataFrame(
         [("up/a.xlsx", dt.datetime(2025, 1, 1), len(a), a), ("up/b.xlsx", dt.datetime(2025, 1, 2), len(b), b),
+         # Deliberately corrupt content, made up for the test.
          ("up/c.xlsx", dt.datetime(2025, 1, 3), 3, b"abc")], tables.WORKBOOKS)
     rows = {(r.source_file, r.row_number): r for r in wb.parsed_rows(listing).collect()}
     first = rows[("up/a.xlsx", 2)]
