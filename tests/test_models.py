@@ -126,3 +126,20 @@ def test_schedule_on_scripted_losses():
     assert [t[1] for t in trace] == [False] * 6 + [False]
     improved, stop = s.update(8, 0.99)
     assert stop and s.best_epoch == 4
+
+
+def test_linear_svm_objective_near_optimum(spark):
+    from cardiokit.operators import clean, split as S
+    from cardiokit.sources import tables
+    from conftest import folder
+
+    rows = clean.clean_rows(tables.heart_rows(spark, folder("sf0.001")))
+    assigned = S.stratified_split(rows)
+    train = assigned.filter("split = 'train'")
+    scaled = S.Scaler.fit(train).transform(train, keep=("record_id", "target"))
+    weighted = S.with_class_weights(scaled).persist()
+    model = svm.fit_linear_svm(weighted, 1.0)
+    tight = svm.fit_linear_svm(weighted, 1.0, max_iter=200, tol=1e-10)
+    got = svm.svm_objective(weighted, model, 1.0)
+    best = min(got, svm.svm_objective(weighted, tight, 1.0))
+    assert got <= best * 1.001
