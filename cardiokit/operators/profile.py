@@ -382,28 +382,58 @@ def class_value_counts(df: DataFrame, features=P.CONTINUOUS) -> DataFrame:
     return value_counts(rows, features, by=(P.LABEL,))
 
 
+VALUE_BUCKETS = 4096
+
+
+def values_at_ranks(vc: DataFrame, keys, wanted: DataFrame, buckets: int = VALUE_BUCKETS) -> DataFrame:
+    """The value at each wanted 1-based rank ``k`` of a group's sorted values.
+
+    ``vc`` holds ``(*keys, value, count)``; ``wanted`` holds ``(*keys, k)``.
+    Values are cut into equal-width buckets per group; bucket totals (a
+    small table) locate the bucket holding each rank, and only the values
+    of those buckets are ranked exactly. No window spans a whole group.
+    """
+    keys = list(keys)
+    rng = vc.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
+    width = F.col("_hi") - F.col("_lo")
+    b = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width * buckets),
+                                   F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    vcb = vc.join(F.broadcast(rng), keys).withColumn("_b", b).drop("_lo", "_hi")
+    totals = vcb.groupBy(*keys, "_b").agg(F.sum("count").alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy("_b")
+    totals = totals.withColumn("_upto", F.sum("_c").over(upto)).withColumn(
+        "_before", F.col("_upto") - F.col("_c"))
+    located = (wanted.join(totals, keys)
+               .filter((F.col("_before") < F.col("k")) & (F.col("k") <= F.col("_upto")))
+               .select(*keys, "k", "_b", "_before"))
+    inside = vcb.join(located, [*keys, "_b"])
+    within = (Window.partitionBy(*keys, "k").orderBy("value")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranked = inside.withColumn("_cum", F.col("_before") + F.sum("count").over(within))
+    return (ranked.filter((F.col("_cum") - F.col("count") < F.col("k")) & (F.col("k") <= F.col("_cum")))
+            .select(*keys, "k", "value"))
+
+
+QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
+
+
 def _hazen_quartiles(vc: DataFrame) -> DataFrame:
-    """Quartiles at 1-based position ``n p + 0.5`` from cumulative value counts."""
-    group = Window.partitionBy("feature", P.LABEL)
-    running = group.orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (vc.withColumn("upto", F.sum("count").over(running))
-              .withColumn("n", F.sum("count").over(group))
-              .withColumn("after", F.col("upto") - F.col("count")))
-    aggs = [F.first("n").alias("n")]
-    for tag, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        pos = F.least(F.greatest(F.col("n") * p + 0.5, F.lit(1.0)), F.col("n").cast("double"))
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        at_lo = (F.col("after") < lo_rank) & (lo_rank <= F.col("upto"))
-        at_hi = (F.col("after") < hi_rank) & (hi_rank <= F.col("upto"))
-        aggs += [F.max(F.when(at_lo, F.col("value"))).alias(f"{tag}_lo"),
-                 F.max(F.when(at_hi, F.col("value"))).alias(f"{tag}_hi"),
-                 F.first(pos - lo_rank).alias(f"{tag}_frac")]
-    q = ranked.groupBy("feature", P.LABEL).agg(*aggs)
+    """Quartiles at 1-based position ``n p + 0.5`` (clamped to 1..n), linear between neighbours."""
+    keys = ["feature", P.LABEL]
+    n = vc.groupBy(*keys).agg(F.sum("count").alias("n"))
+    pos = {tag: F.least(F.greatest(F.col("n") * p + 0.5, F.lit(1.0)), F.col("n").cast("double"))
+           for tag, p in QUARTILES}
+    ranks = F.array(*[F.floor(c).cast("bigint") for c in pos.values()],
+                    *[F.ceil(c).cast("bigint") for c in pos.values()])
+    wanted = n.select(*keys, F.explode(F.array_distinct(ranks)).alias("k"))
+    vals = values_at_ranks(vc, keys, wanted)
+    at = vals.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("at"))
     out = [F.col("feature"), F.col(P.LABEL), F.col("n").cast("bigint").alias("n")]
-    for tag in ("q1", "median", "q3"):
-        lo, hi, frac = F.col(f"{tag}_lo"), F.col(f"{tag}_hi"), F.col(f"{tag}_frac")
-        out.append((lo + frac * (hi - lo)).alias(tag))
-    return q.select(*out)
+    for tag, c in pos.items():
+        lo = F.element_at("at", F.floor(c).cast("bigint"))
+        hi = F.element_at("at", F.ceil(c).cast("bigint"))
+        out.append((lo + (c - F.floor(c)) * (hi - lo)).alias(tag))
+    return n.join(at, keys).select(*out)
 
 
 def _with_whiskers(quartiles: DataFrame, vc: DataFrame) -> DataFrame:
