@@ -105,11 +105,31 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
     Quartiles interpolate linearly at 0-based position ``(count - 1) p``.
-    The exact ``percentile`` keeps a map of distinct values per task, which
-    is small for clinical measurements; use :func:`describe_numeric_approx`
-    for columns with very many distinct values.
+    Everything comes from one table of value counts per (column, value):
+    moments by a two-pass sum over it, quartiles through bucketed ranks
+    (:func:`values_at_ranks`), so no task holds all values of a column.
     """
-    return _describe(df, lambda x: F.percentile(x, [0.25, 0.5, 0.75]))
+    vc = value_counts(df, P.NUMERIC_COLUMNS)
+    base = vc.groupBy("feature").agg(
+        F.sum("count").alias("n"), (F.sum(F.col("value") * F.col("count")) / F.sum("count")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    ss = (vc.join(F.broadcast(base.select("feature", "mean")), "feature")
+          .groupBy("feature").agg(F.sum(F.col("count") * (F.col("value") - F.col("mean")) ** 2).alias("ss")))
+    pos = {tag: 1 + (F.col("n") - 1) * p for tag, p in (("q25", 0.25), ("q50", 0.5), ("q75", 0.75))}
+    ranks = F.array(*[F.floor(c).cast("bigint") for c in pos.values()],
+                    *[F.ceil(c).cast("bigint") for c in pos.values()])
+    wanted = base.select("feature", F.explode(F.array_distinct(ranks)).alias("k"))
+    at = (values_at_ranks(vc, ["feature"], wanted).groupBy("feature")
+          .agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("at")))
+    cols = [F.col("feature"), F.col("n").cast("bigint").alias("count"), F.bround("mean", 3).alias("mean"),
+            F.bround(F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1))), 3).alias("std"),
+            F.bround("min", 3).alias("min")]
+    for tag, c in pos.items():
+        lo = F.element_at("at", F.floor(c).cast("bigint"))
+        hi = F.element_at("at", F.ceil(c).cast("bigint"))
+        cols.append(F.bround(lo + (c - F.floor(c)) * (hi - lo), 3).alias(tag))
+    cols.append(F.bround("max", 3).alias("max"))
+    return base.join(ss, "feature").join(at, "feature").select(*cols)
 
 
 def describe_numeric_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
