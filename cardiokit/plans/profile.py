@@ -98,13 +98,13 @@ SECTIONS = {
 def profile_heart_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Run every profile section and write each result table.
 
-    The raw rows are read once into the shared checkpoint folder (column
-    pruned) so the sections do not each rescan the source. Returns one row
-    per section: its name, row count and where it was written.
+    Each section scans only the columns it needs straight from the stored
+    Parquet table; that costs less than writing a copy of the raw rows to
+    share between sections. Returns one row per section: its name, row
+    count and where it was written.
     """
     out = output or session.new_output_dir(spark, "profile_heart_table")
-    cols = ["record_id", *prof.P.CLEAN_COLUMNS]
-    raw = session.cut_lineage(_rows(spark, folder).select(*cols))
+    raw = _rows(spark, folder)
     index = []
     for name, fn in SECTIONS.items():
         path = f"{out}/{name}"
