@@ -143,3 +143,18 @@ def test_linear_svm_objective_near_optimum(spark):
     got = svm.svm_objective(weighted, model, 1.0)
     best = min(got, svm.svm_objective(weighted, tight, 1.0))
     assert got <= best * 1.001
+
+
+def test_network_averaging_in_spark_matches_driver(spark, monkeypatch):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(300, 13))
+    y = (x[:, 0] > 0).astype(int)
+    rows = [(i, list(map(float, x[i])), int(y[i]), 1.0) for i in range(300)]
+    df = spark.createDataFrame(rows, "record_id long, features array<double>, label int, weight double")
+    train, val = df.filter("record_id < 200"), df.filter("record_id >= 200")
+    local = mlp.train_network(train, val, max_epochs=3, shards=4)
+    monkeypatch.setattr(mlp, "COLLECT_SHARDS", 1)
+    summed = mlp.train_network(train, val, max_epochs=3, shards=4)
+    for a, b in zip(local.params, summed.params):
+        assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
+    assert [round(h["val_loss"], 9) for h in local.history] == [round(h["val_loss"], 9) for h in summed.history]
