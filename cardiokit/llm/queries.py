@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiokit.llm import decontaminate, mixture, quality, shard
+from cardiokit.llm import decontaminate, jaccard, lattice, mixture, quality, shard
 
 SHARDS = 40
 
@@ -61,3 +61,14 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate embeddings: links of each vector, its component, and whether it stays."""
+    linked = lattice.link_vectors(_table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate documents by shared runs of five words: set sizes and components."""
+    return jaccard.link_texts(_table(spark, folder, "documents").select("doc_id", "text"))

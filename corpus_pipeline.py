@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiokit.llm import decontaminate, mixture, quality, shard
+from cardiokit.llm import decontaminate, jaccard, mixture, quality, shard
 from cardiokit.session import new_output_dir
 
 SHARDS = 40
@@ -26,6 +26,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return scored.where(F.col("__score") >= LEAST_QUALITY).drop("__score")
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group that shares at least 0.8 of its runs of five words."""
+    return jaccard.drop_near_copies(docs)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a window of ten words of any benchmark item."""
     return decontaminate.remove_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -43,6 +48,7 @@ def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 STAGES = [
     ("quality_classifier", keep_good_quality),
+    ("shingle_jaccard_join", drop_near_copies),
     ("benchmark_decontamination", drop_contaminated),
     ("source_mixture", mix_sources),
     ("sharding", assign_shards),
