@@ -1,14 +1,16 @@
 """Link texts whose sets of five-word shingles are alike, and drop copies.
 
 Texts with equal sets are one from the start. Min-hash keys bring similar
-texts together; each set of texts that hang together by them is compared
+texts together, and signatures of one byte for each min-hash part those that
+only share a passage. Each set of texts that still hang together is compared
 with a token-group matrix: its texts are dealt to small groups of similar
 ones, the shingles of each group are merged, and a text's overlap with that
 union bounds its overlap with every member. Only groups that could hold a
 link are opened, and only to members not yet known to be connected.
 
 Two texts at exactly the least similarity of 0.8 share none of the 40 keys
-of four hashes with a probability of 7e-10; more similar ones even less.
+of four hashes with a probability of 7e-10, and agree in fewer than 96 of 160
+signature bytes with one of about 1e-9; more similar ones even less.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiokit.llm.links import components, hubs, in_tile_pairs, stored, with_roots
+from cardiokit.llm.links import components, forest, hubs, in_tile_pairs, stored, with_roots
 from cardiokit.llm.textbytes import NOT_SPACE, mixed, run_hashes, whole_runs, word_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -26,6 +28,8 @@ PERCENT = 80
 KEYS = 40
 HASHES_PER_KEY = 4
 GROUP_TEXTS = 24
+LEAST_AGREEING = 96
+TILE_SIGNATURES = 4096
 TILE_WEIGHT = 1_000_000
 TEXT_WEIGHT = 300
 
@@ -33,7 +37,7 @@ _draw = np.random.default_rng(5)
 _FACTORS = _draw.integers(0, 1 << 31, KEYS * HASHES_PER_KEY, dtype=np.uint32) * 2 + 1
 _SHIFTS = _draw.integers(0, 1 << 32, KEYS * HASHES_PER_KEY, dtype=np.uint32)
 
-SKETCH = "struct<n:bigint,low:bigint,high:bigint,keys:array<bigint>>"
+SKETCH = "struct<n:bigint,low:bigint,high:bigint,keys:array<bigint>,signature:binary>"
 
 
 def shingle_sets(texts: pa.Array):
@@ -54,13 +58,16 @@ def shingle_sets(texts: pa.Array):
 
 def _sketch(texts: pa.Array) -> pa.Array:
     """Size, digest and min-hash keys of every text's set."""
+    hashes = KEYS * HASHES_PER_KEY
     counts, digests, keys = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.uint64)], [np.zeros((0, KEYS), np.uint64)]
+    signatures = []
     for shingles, bounds in shingle_sets(texts):
         n = np.diff(bounds)
         some = np.flatnonzero(n)
         starts = bounds[some]
         own = np.zeros((len(n), KEYS), np.uint64)
         digest = np.zeros((len(n), 2), np.uint64)
+        signature = np.zeros((len(n), hashes), np.uint8)
         if len(some):
             digest[some, 0] = np.add.reduceat(shingles, starts)
             digest[some, 1] = np.add.reduceat(mixed(shingles), starts)
@@ -68,17 +75,21 @@ def _sketch(texts: pa.Array) -> pa.Array:
             for k in range(KEYS):
                 code = np.full(len(some), k + 1, np.uint64)
                 for j in range(k * HASHES_PER_KEY, (k + 1) * HASHES_PER_KEY):
-                    code = mixed(code + np.minimum.reduceat(low * _FACTORS[j] + _SHIFTS[j], starts))
+                    least = np.minimum.reduceat(low * _FACTORS[j] + _SHIFTS[j], starts)
+                    signature[some, j] = mixed(least.astype(np.uint64)).astype(np.uint8)
+                    code = mixed(code + least)
                 own[some, k] = code
         counts.append(n)
         digests.append(digest)
         keys.append(own)
+        signatures += [row.tobytes() for row in signature]
     digest = np.concatenate(digests).view(np.int64)
     flat = np.concatenate(keys).view(np.int64)
     offsets = np.arange(len(flat) + 1, dtype=np.int32) * KEYS
     return pa.StructArray.from_arrays(
         [pa.array(np.concatenate(counts)), pa.array(digest[:, 0].copy()), pa.array(digest[:, 1].copy()),
-         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.ravel()))], ["n", "low", "high", "keys"])
+         pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.ravel())),
+         pa.array(signatures, pa.binary())], ["n", "low", "high", "keys", "signature"])
 
 
 def _shingles(texts: pa.Array) -> pa.Array:
@@ -90,6 +101,25 @@ def _shingles(texts: pa.Array) -> pa.Array:
                                     pa.array(np.concatenate(values).view(np.int64)))
 
 
+def _alike(task: pa.Table) -> pa.Table:
+    """Connect texts whose signatures agree often enough and whose sizes allow a link."""
+    node, tile, size = (task[c].to_numpy() for c in ("node", "tile", "n"))
+    signature = np.frombuffer(b"".join(task["signature"].to_pylist()), np.uint8).reshape(len(node), -1)
+    by_hash = np.ascontiguousarray(signature.T)
+    across = task["left"][0].as_py() != task["right"][0].as_py()
+    linked = np.zeros((len(node), len(node)), dtype=bool)
+    for low in range(0, len(node), 512):
+        rows = slice(low, low + 512)
+        agree = np.zeros((len(node[rows]), len(node)), np.uint8)
+        for values in by_hash:
+            agree += values[rows, None] == values[None, :]
+        linked[rows] = agree >= LEAST_AGREEING
+        linked[rows] &= 100 * np.minimum(size[rows, None], size) >= PERCENT * np.maximum(size[rows, None], size)
+        if across:
+            linked[rows] &= tile[rows, None] != tile[None, :]
+    return pa.table({"a": node, "b": node[forest(linked)]})
+
+
 def connect(tokens: np.ndarray, bounds: np.ndarray, tile: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """First text that each text is connected to by links between (or, for one tile, within) tiles.
 
@@ -156,7 +186,10 @@ def link_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     classes = stored(usable.groupBy("low", "high", "n").agg(F.min("id").alias("node")), "sets")
     first = usable.join(classes.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
     keyed = first.select(F.col("id").alias("node"), F.explode("keys").alias("key"))
-    groups = stored(with_roots(components(hubs(keyed))), "groups")
+    nearby = with_roots(components(hubs(keyed))).join(first.select(F.col("id").alias("node"), "n", "signature"), "node")
+    alike = in_tile_pairs(nearby, F.lit(1), TILE_SIGNATURES).groupBy("component", "left", "right").applyInArrow(
+        _alike, "a bigint, b bigint")
+    groups = with_roots(components(alike))
     shingles = F.arrow_udf(_shingles, "array<bigint>").asNondeterministic()
     members = (groups.join(docs.select(F.col(key).alias("node"), F.col(text).alias("text")), "node")
                .select("node", "component", shingles("text").alias("shingles")))
