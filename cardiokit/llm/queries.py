@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiokit.llm import decontaminate, jaccard, lattice, mixture, quality, shard
+from cardiokit.llm import decontaminate, jaccard, language, lattice, mixture, personal, quality, repeats, shard
 
 SHARDS = 40
 
@@ -72,3 +72,36 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents by shared runs of five words: set sizes and components."""
     return jaccard.link_texts(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places of what strict patterns find, and all selected spans."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal.find_personal(docs, personal.learn(docs))
+    spans, strict = F.col("personal"), F.filter("personal", lambda s: s["base"])
+    names = F.array(*map(F.lit, personal.KINDS))
+
+    def joined(some: Column) -> Column:
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(
+            ":", F.element_at(names, s["kind"] + 1), s["start"], s["stop"])), ",")
+
+    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
+              for k, name in enumerate(personal.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(joined(strict).cast("binary"), 256).alias("base_sha256"),
+                        joined(spans).alias("spans"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a model that never saw a seventh of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _remainder("doc_id", 7) == 2
+    model = language.train(docs.where(F.coalesce(~held_out, F.lit(True))))
+    scored = language.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "language.n_tokens", "language.n_known",
+                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "language.base_score", "language.score")
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that occur earlier."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
