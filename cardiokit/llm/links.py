@@ -26,10 +26,11 @@ def hubs(keyed: DataFrame) -> DataFrame:
     """Link every node to the smallest node it shares a key with.
 
     ``keyed`` has columns key and node; the result has a and b. A key that n
-    nodes share gives n - 1 links, so common keys stay cheap.
+    nodes share gives n - 1 links, so common keys stay cheap. The table of
+    hubs grows with the corpus, so it is merged and never broadcast.
     """
     hub = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    return (keyed.join(hub.select("key", "b"), "key").where("node > b")
+    return (keyed.join(hub.select("key", "b").hint("merge"), "key").where("node > b")
             .select(F.col("node").alias("a"), "b").distinct())
 
 
