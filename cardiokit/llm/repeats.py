@@ -23,6 +23,7 @@ from cardiokit.llm.textbytes import buffer_of, range_hashes, slices
 LENGTH = 100
 ANCHOR = 32
 FILTER_BITS = 27  # 16 MB; add a bit for every doubling beyond about a terabyte of text
+COMPARED_WINDOWS = 1 << 18
 
 FOUND = "doc bigint, start bigint, stop bigint, anchor bigint, first bigint, around binary"
 
@@ -132,7 +133,7 @@ def _stretches(length: int, repeated):
                 text = np.searchsorted(bounds, first, "right") - 1
                 kept.append((part, ids[low + text], first - bounds[text], last - first + 1, first, anchor))
                 size += int((last - first + 1).sum())
-                if size > 1 << 21:
+                if size > COMPARED_WINDOWS:
                     yield from _reduced(kept, length)
                     kept, size = [], 0
             yield from _reduced(kept, length)
