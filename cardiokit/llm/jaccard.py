@@ -181,7 +181,7 @@ def link_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     """
     spark = docs.sparkSession
     sketch = F.arrow_udf(_sketch, SKETCH).asNondeterministic()
-    rows = stored(docs.select(F.col(key).alias("id"), sketch(F.col(text)).alias("s")).select("id", "s.*"), "sketches")
+    rows = stored(docs.select(F.col(key).cast("bigint").alias("id"), sketch(F.col(text)).alias("s")).select("id", "s.*"), "sketches")
     usable = rows.where("n > 0 and id is not null")
     classes = stored(usable.groupBy("low", "high", "n").agg(F.min("id").alias("node")), "sets")
     first = usable.join(classes.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
@@ -191,7 +191,7 @@ def link_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         _alike, "a bigint, b bigint")
     groups = with_roots(components(alike))
     shingles = F.arrow_udf(_shingles, "array<bigint>").asNondeterministic()
-    members = (groups.join(docs.select(F.col(key).alias("node"), F.col(text).alias("text")), "node")
+    members = (groups.join(docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text")), "node")
                .select("node", "component", shingles("text").alias("shingles")))
     tasks = in_tile_pairs(members.where(F.size("shingles") > 0), F.size("shingles") + TEXT_WEIGHT, TILE_WEIGHT)
     links = tasks.groupBy("component", "left", "right").applyInArrow(_compare, "a bigint, b bigint")

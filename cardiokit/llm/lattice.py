@@ -138,7 +138,7 @@ def link_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embeddi
     thousandfold growth of the table.
     """
     unit = F.arrow_udf(_unit, "array<double>").asNondeterministic()
-    rows = stored(vectors.select(F.col(key).alias("id"), unit(F.col(vector).cast("array<double>")).alias("unit")), "unit")
+    rows = stored(vectors.select(F.col(key).cast("bigint").alias("id"), unit(F.col(vector).cast("array<double>")).alias("unit")), "unit")
     classes = stored(rows.dropna().groupBy("unit").agg(F.min("id").alias("node"), F.count("*").alias("copies")), "classes")
     keys = F.arrow_udf(_keys, "array<bigint>").asNondeterministic()
     keyed = stored(classes.select("node", F.explode(keys("unit")).alias("key")), "cells")
