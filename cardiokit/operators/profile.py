@@ -121,7 +121,7 @@ def describe_numeric(df: DataFrame) -> DataFrame:
     wanted = base.select("feature", F.explode(F.array_distinct(ranks)).alias("k"))
     at = (values_at_ranks(vc, ["feature"], wanted).groupBy("feature")
           .agg(F.map_from_entries(F.collect_list(F.struct("k", "value"))).alias("at")))
-    cols = [F.col("feature"), F.col("n").cast("bigint").alias("count"), F.bround("mean", 3).alias("mean"),
+    cols = [F.col("feature"), F.coalesce("n", F.lit(0)).cast("bigint").alias("count"), F.bround("mean", 3).alias("mean"),
             F.bround(F.when(F.col("n") >= 2, F.sqrt(F.col("ss") / (F.col("n") - 1))), 3).alias("std"),
             F.bround("min", 3).alias("min")]
     for tag, c in pos.items():
@@ -129,7 +129,9 @@ def describe_numeric(df: DataFrame) -> DataFrame:
         hi = F.element_at("at", F.ceil(c).cast("bigint"))
         cols.append(F.bround(lo + (c - F.floor(c)) * (hi - lo), 3).alias(tag))
     cols.append(F.bround("max", 3).alias("max"))
-    return base.join(ss, "feature").join(at, "feature").select(*cols)
+    every = df.sparkSession.createDataFrame([(name,) for name in P.NUMERIC_COLUMNS], "feature string")
+    return (every.join(base, "feature", "left").join(ss, "feature", "left").join(at, "feature", "left")
+            .select(*cols))
 
 
 def describe_numeric_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
