@@ -1,11 +1,13 @@
 """Remove long passages that occur earlier in the corpus, byte by byte.
 
 Every window of 100 bytes is tied to one anchor inside it, the 32 bytes with
-the smallest hash. Equal windows have equal anchors, so only the text around
-anchors that occur more than once has to be compared. A first scan finds
-those anchors and leaves a filter of fixed size; a second one sends the text
-around them, each repeated stretch once for each batch of documents, to the
-task that holds its anchor. There every window but the first is marked.
+the smallest hash. Equal windows have equal anchors, so only the stretches
+around anchors that occur more than once have to be compared. A first scan
+finds those anchors, and tells which of them lie in the same stretch each time
+and which in stretches that differ; it leaves two filters of fixed size. A
+second scan sends the places of the former, and the text around the latter,
+each repeated stretch once for each batch of documents, to the task that holds
+its anchor. There every window but the first is marked.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,17 +25,18 @@ from cardiokit.llm.textbytes import buffer_of, range_hashes, slices
 
 LENGTH = 100
 ANCHOR = 32
-FILTER_BITS = 27  # 16 MB; add a bit for every doubling beyond about a terabyte of text
+FILTER_BITS = 27  # two filters of 16 MB; add a bit for every doubling beyond about a terabyte of text
 COMPARED_WINDOWS = 1 << 18
 
-FOUND = "doc bigint, start bigint, stop bigint, anchor bigint, first bigint, around binary"
+FOUND = "doc bigint, start bigint, stop bigint, anchor bigint, around binary"
 
 
 def _runs(column: pa.Array, length: int) -> Iterator[tuple]:
     """Slice by slice, the runs of window starts that share an anchor.
 
     Yields the bytes, the slice's first text and text bounds, and for each
-    run its first and last window start and the hash of its anchor.
+    run its first and last window start and the hashes of its anchor and of all
+    its text.
     """
     data, offsets = buffer_of(column)
     for low, high in slices(offsets):
@@ -62,7 +66,7 @@ def _runs(column: pa.Array, length: int) -> Iterator[tuple]:
         closes = inside.copy()
         closes[:-1] &= ~inside[1:] | opens[1:]
         first, last = np.flatnonzero(opens), np.flatnonzero(closes)
-        yield part, low, bounds, first, last, hashes[anchor[first]]
+        yield part, low, bounds, first, last, hashes[anchor[first]], range_hashes(part, first, last + length)
 
 
 def _later(order: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -98,45 +102,69 @@ def _marked(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.ndar
     return stay, (doc[owner[first]], start[owner[first]] + step[first], start[owner[last]] + step[last] + length)
 
 
-def _batch(doc, start, stop, anchor=None, first=None, around=None) -> pa.RecordBatch:
+def _merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches in the order of a scan, with those that go on from the one before as one."""
+    opens = np.ones(len(doc), dtype=bool)
+    opens[1:] = (doc[1:] != doc[:-1]) | (start[1:] > stop[:-1]) | (start[1:] < start[:-1])
+    first = np.flatnonzero(opens)
+    return doc[first], start[first], stop[np.append(first[1:], len(doc)) - 1]
+
+
+def _batch(doc, start, stop, anchor=None, around=None) -> pa.RecordBatch:
     n = len(doc)
     return pa.RecordBatch.from_arrays(
         [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(stop, pa.int64()),
          pa.nulls(n, pa.int64()) if anchor is None else pa.array(anchor, pa.int64()),
-         pa.nulls(n, pa.int64()) if first is None else pa.array(first, pa.int64()),
          pa.nulls(n, pa.binary()) if around is None else pa.array(around, pa.binary())],
-        ["doc", "start", "stop", "anchor", "first", "around"])
+        ["doc", "start", "stop", "anchor", "around"])
 
 
 def _anchors(length: int):
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Anchors of each batch, with whether they occur twice there."""
+        """Anchors of each batch, how often they occur there, and the least and greatest hash of their stretches."""
         for batch in batches:
-            found = [np.zeros(0, np.uint64)] + [run[-1] for run in _runs(batch["text"], length)]
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["anchor", "n"])
+            runs = [run[-2:] for run in _runs(batch["text"], length)]
+            if not sum(len(anchor) for anchor, _ in runs):
+                continue
+            anchor, content = (np.concatenate([run[i] for run in runs]).view(np.int64) for i in (0, 1))
+            order = np.argsort(anchor)
+            values, first, counts = np.unique(anchor[order], return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values), pa.array(counts), pa.array(np.minimum.reduceat(content[order], first)),
+                 pa.array(np.maximum.reduceat(content[order], first))], ["anchor", "n", "least", "greatest"])
 
     return anchors
 
 
-def _stretches(length: int, repeated):
+def _holds(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    slot = anchor >> np.uint64(64 - FILTER_BITS)
+    return (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
+
+
+def _stretches(length: int, filters):
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Repeats within a batch, and the text around repeated anchors that others must be compared with."""
-        bits = repeated.value
+        """Repeats within a batch, and the stretches that others must be compared with."""
+        repeated, differing = filters.value
         for batch in batches:
             ids = batch["doc"].to_numpy()
-            kept, size = [], 0
-            for part, low, bounds, first, last, anchor in _runs(batch["text"], length):
-                slot = anchor >> np.uint64(64 - FILTER_BITS)
-                known = (bits[(slot >> np.uint64(6)).astype(np.int64)] >> (slot & np.uint64(63))) & np.uint64(1) > 0
-                first, last, anchor = first[known], last[known], anchor[known]
+            alike, kept, size = [], [], 0
+            for part, low, bounds, first, last, anchor, _ in _runs(batch["text"], length):
                 text = np.searchsorted(bounds, first, "right") - 1
-                kept.append((part, ids[low + text], first - bounds[text], last - first + 1, first, anchor))
-                size += int((last - first + 1).sum())
+                doc, start, count = ids[low + text], first - bounds[text], last - first + 1
+                differs = _holds(differing, anchor)
+                same = _holds(repeated, anchor) & ~differs
+                alike.append((doc[same], start[same], count[same], anchor[same]))
+                kept.append((part, doc[differs], start[differs], count[differs], first[differs], anchor[differs]))
+                size += int(count[differs].sum())
                 if size > COMPARED_WINDOWS:
                     yield from _reduced(kept, length)
                     kept, size = [], 0
             yield from _reduced(kept, length)
+            if alike:
+                doc, start, count, anchor = (np.concatenate([a[i] for a in alike]) for i in range(4))
+                later = _later(doc, start, anchor)
+                yield _batch(*_merged(doc[later], start[later], (start + count + length - 1)[later]))
+                yield _batch(doc[~later], start[~later], (start + count)[~later], anchor[~later].view(np.int64))
 
     return stretches
 
@@ -152,15 +180,18 @@ def _reduced(kept: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
     stay, found = _marked(doc, start, count, data, np.cumsum(sizes) - sizes, length)
     yield _batch(*found)
     rest = np.flatnonzero(stay)
-    yield _batch(doc[rest], start[rest], start[rest] + count[rest], anchor[rest].view(np.int64), start[rest],
+    yield _batch(doc[rest], start[rest], start[rest] + count[rest], anchor[rest].view(np.int64),
                  [around[i] for i in rest])
 
 
 def _compare(length: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come in order of their anchors; those of one anchor are compared together."""
+        """Rows come in order of their anchors; those of one anchor are compared together, known repeats pass."""
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            known = batch["anchor"].is_null()
+            yield batch.filter(known).select(["doc", "start", "stop"])
+            batch = batch.filter(pc.invert(known))
             anchors = batch["anchor"].to_numpy()
             if not len(anchors):
                 continue
@@ -181,12 +212,26 @@ def _resolved(batches: list[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
     if not batches:
         return
     table = pa.Table.from_batches(batches).combine_chunks()
-    doc, start, stop = (table[c].to_numpy() for c in ("doc", "start", "stop"))
-    around = table["around"].to_pylist()
+    for rows, compare in ((table.filter(table["around"].is_null()), _later_places),
+                          (table.filter(table["around"].is_valid()), _later_windows)):
+        if len(rows):
+            doc, start, stop = compare(rows, length)
+            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(stop)], ["doc", "start", "stop"])
+
+
+def _later_places(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All but the first of the stretches that are the same for each anchor."""
+    doc, start, stop, anchor = (rows[c].to_numpy() for c in ("doc", "start", "stop", "anchor"))
+    later = _later(doc, start, anchor)
+    return doc[later], start[later], stop[later] + length - 1
+
+
+def _later_windows(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    doc, start, stop = (rows[c].to_numpy() for c in ("doc", "start", "stop"))
+    around = rows["around"].to_pylist()
     sizes = np.array([len(a) for a in around])
-    _, (doc, start, stop) = _marked(doc, start, stop - start, np.frombuffer(b"".join(around), np.uint8),
-                                    np.cumsum(sizes) - sizes, length)
-    yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(start), pa.array(stop)], ["doc", "start", "stop"])
+    return _marked(doc, start, stop - start, np.frombuffer(b"".join(around), np.uint8), np.cumsum(sizes) - sizes,
+                   length)[1]
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -219,17 +264,19 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     usable = texts.where("doc is not null")
-    slot = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
-    repeated = (usable.mapInArrow(_anchors(length), "anchor bigint, n bigint").groupBy("anchor").agg(F.sum("n").alias("n"))
-                .where("n > 1").groupBy(F.shiftright(slot, 6).alias("place"))
-                .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))"))
-                     .alias("bits"))).toPandas()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[repeated["place"].to_numpy().astype(np.int64)] = repeated["bits"].to_numpy().astype(np.int64).view(np.uint64)
-    found = stored(usable.mapInArrow(_stretches(length, spark.sparkContext.broadcast(bits)), FOUND), "stretches")
-    across = (found.where("anchor is not null").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_compare(length), "doc bigint, start bigint, stop bigint"))
-    spans = (found.where("anchor is null").select("doc", "start", "stop").union(across)
+    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS + 6)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
+    known = (usable.mapInArrow(_anchors(length), "anchor bigint, n bigint, least bigint, greatest bigint").groupBy("anchor")
+             .agg(F.sum("n").alias("n"), (F.min("least") != F.max("greatest")).alias("differs")).where("n > 1")
+             .groupBy(place.alias("place"))
+             .agg(F.bit_or(bit).alias("repeated"), F.bit_or(F.when(F.col("differs"), bit).otherwise(0)).alias("differing"))
+             ).toPandas()
+    filters = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
+    for bits, name in zip(filters, ("repeated", "differing")):
+        bits[known["place"].to_numpy().astype(np.int64)] = known[name].to_numpy().astype(np.int64).view(np.uint64)
+    spans = (usable.mapInArrow(_stretches(length, spark.sparkContext.broadcast(filters)), FOUND)
+             .repartition(F.coalesce("anchor", F.xxhash64("doc", "start"))).sortWithinPartitions("anchor")
+             .mapInArrow(_compare(length), "doc bigint, start bigint, stop bigint")
              .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
     cut = F.arrow_udf(_cut, "struct<kept:binary,n_bytes:bigint,n_removed:bigint,n_spans:bigint>").asNondeterministic()
     return (texts.join(stored(spans, "repeats"), "doc", "left").select(F.col("doc").alias(key), cut("text", "spans").alias("c"))
