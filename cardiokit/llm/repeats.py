@@ -84,8 +84,8 @@ def _later(order: np.ndarray, start: np.ndarray, hashes: np.ndarray) -> np.ndarr
 
 
 def _marked(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.ndarray, at: np.ndarray,
-            length: int) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Compare the windows of some runs: how many stay of each, and the stretches that are repeats.
+            length: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Compare the windows of some runs: which runs keep some, from which to which, and the stretches that are repeats.
 
     A run has ``count`` windows; the first begins at ``start`` in its document and at ``at`` in ``data``.
     """
@@ -93,21 +93,23 @@ def _marked(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.ndar
     step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
     place = at[owner] + step
     later = _later(doc[owner], start[owner] + step, range_hashes(data, place, place + length))
-    stay = np.bincount(owner, ~later, len(count))
+    stay = np.flatnonzero(~later)
+    runs, first, n = np.unique(owner[stay], return_index=True, return_counts=True)
+    kept = runs, step[stay[first]], step[stay[first + n - 1]] + 1
     begins = later.copy()
     begins[1:] &= ~later[:-1] | (owner[1:] != owner[:-1])
     ends = later.copy()
     ends[:-1] &= ~later[1:] | (owner[1:] != owner[:-1])
     first, last = np.flatnonzero(begins), np.flatnonzero(ends)
-    return stay, (doc[owner[first]], start[owner[first]] + step[first], start[owner[last]] + step[last] + length)
+    return kept, (doc[owner[first]], start[owner[first]] + step[first], start[owner[last]] + step[last] + length)
 
 
 def _merged(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches in the order of a scan, with those that go on from the one before as one."""
     opens = np.ones(len(doc), dtype=bool)
     opens[1:] = (doc[1:] != doc[:-1]) | (start[1:] > stop[:-1]) | (start[1:] < start[:-1])
-    first = np.flatnonzero(opens)
-    return doc[first], start[first], stop[np.append(first[1:], len(doc)) - 1]
+    closes = np.append(opens[1:], True)[: len(doc)]
+    return doc[opens], start[opens], stop[closes]
 
 
 def _batch(doc, start, stop, anchor=None, around=None) -> pa.RecordBatch:
@@ -177,11 +179,10 @@ def _reduced(kept: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
               for a, n in zip(at.tolist(), n_windows.tolist())]
     sizes = count + length - 1
     data = np.frombuffer(b"".join(around), np.uint8)
-    stay, found = _marked(doc, start, count, data, np.cumsum(sizes) - sizes, length)
-    yield _batch(*found)
-    rest = np.flatnonzero(stay)
-    yield _batch(doc[rest], start[rest], start[rest] + count[rest], anchor[rest].view(np.int64),
-                 [around[i] for i in rest])
+    (rest, low, high), found = _marked(doc, start, count, data, np.cumsum(sizes) - sizes, length)
+    yield _batch(*_merged(*found))
+    yield _batch(doc[rest], start[rest] + low, start[rest] + high, anchor[rest].view(np.int64),
+                 [around[i][a: b + length - 1] for i, a, b in zip(rest.tolist(), low.tolist(), high.tolist())])
 
 
 def _compare(length: int):

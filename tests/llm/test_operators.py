@@ -130,6 +130,14 @@ def test_repeated_passages_go(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_texts_without_repeats_stay_whole(spark):
+    texts = [" ".join(f"{i}word{k}" for k in range(60)) for i in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    left = repeats.remove_repeats(docs).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in left} == dict(enumerate(texts))
+    assert all(r.n_removed == r.n_spans == 0 for r in left)
+
+
 def test_model_knows_its_training_texts(spark, docs, empty):
     made = spark.createDataFrame([(i, "the cat sat on the mat" if i % 2 else "a dog ran off") for i in range(200)],
                                  "doc_id bigint, text string")
