@@ -16,7 +16,9 @@ def _first(spark, folder):
     return scoring.first_deliveries(tables.score_requests(spark, folder))
 
 
-def _bundle(spark, folder, bundle_id=None):
+def _bundle(spark, folder, bundle_id=None, models=None):
+    """A bundle of the folder ``models``, such as a training job writes; by default of the requests' own."""
+    folder = models or folder
     return bnd.load_bundle(tables.bundles(spark, folder), tables.bundle_weights(spark, folder), bundle_id)
 
 
@@ -40,37 +42,48 @@ def risk_factors(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.risk_factors(_first(spark, folder))
 
 
-def mlp_score(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    return scoring.mlp_score(_first(spark, folder), _bundle(spark, folder, bundle_id))
+def mlp_score(spark: SparkSession, folder: str, bundle_id: int | None = None,
+              models: str | None = None) -> DataFrame:
+    return scoring.mlp_score(_first(spark, folder), _bundle(spark, folder, bundle_id, models))
 
 
-def svm_score(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    return scoring.svm_score(_first(spark, folder), _bundle(spark, folder, bundle_id))
+def svm_score(spark: SparkSession, folder: str, bundle_id: int | None = None,
+              models: str | None = None) -> DataFrame:
+    return scoring.svm_score(_first(spark, folder), _bundle(spark, folder, bundle_id, models))
 
 
-def score_records(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    """Score every request's first delivery with a stored bundle (default: latest)."""
-    return scoring.score_records(_first(spark, folder), _bundle(spark, folder, bundle_id))
+def score_records(spark: SparkSession, folder: str, bundle_id: int | None = None,
+                  models: str | None = None) -> DataFrame:
+    """Score every request's first delivery with a stored bundle (default: latest).
+
+    ``models`` names the folder of the bundles where they lie apart from the requests.
+    """
+    return scoring.score_records(_first(spark, folder), _bundle(spark, folder, bundle_id, models))
 
 
-def apply_threshold(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    return scoring.apply_threshold(score_records(spark, folder, bundle_id))
+def apply_threshold(spark: SparkSession, folder: str, bundle_id: int | None = None,
+                    models: str | None = None) -> DataFrame:
+    return scoring.apply_threshold(score_records(spark, folder, bundle_id, models))
 
 
-def ensemble_vote(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    return scoring.ensemble_vote(score_records(spark, folder, bundle_id))
+def ensemble_vote(spark: SparkSession, folder: str, bundle_id: int | None = None,
+                  models: str | None = None) -> DataFrame:
+    return scoring.ensemble_vote(score_records(spark, folder, bundle_id, models))
 
 
-def risk_band(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    return scoring.risk_band(score_records(spark, folder, bundle_id))
+def risk_band(spark: SparkSession, folder: str, bundle_id: int | None = None,
+              models: str | None = None) -> DataFrame:
+    return scoring.risk_band(score_records(spark, folder, bundle_id, models))
 
 
-def daily_risk_band_counts(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    return scoring.daily_risk_band_counts(score_records(spark, folder, bundle_id))
+def daily_risk_band_counts(spark: SparkSession, folder: str, bundle_id: int | None = None,
+                           models: str | None = None) -> DataFrame:
+    return scoring.daily_risk_band_counts(score_records(spark, folder, bundle_id, models))
 
 
-def model_agreement_by_site(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
-    return scoring.model_agreement_by_site(score_records(spark, folder, bundle_id))
+def model_agreement_by_site(spark: SparkSession, folder: str, bundle_id: int | None = None,
+                            models: str | None = None) -> DataFrame:
+    return scoring.model_agreement_by_site(score_records(spark, folder, bundle_id, models))
 
 
 def bundle_band_shift(spark: SparkSession, folder: str, bundle_a: int | None = None,

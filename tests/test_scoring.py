@@ -1,6 +1,7 @@
 """Row rules and bundle scoring on small requests built here."""
 
 import datetime as dt
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardiokit.functions import numeric
 from cardiokit.operators import scoring
+from cardiokit.plans import requests as jobs
 from cardiokit.sources import bundles as bnd
 from cardiokit.sources import tables
 from conftest import folder
@@ -118,3 +120,14 @@ def test_band_shift_with_itself_is_diagonal(spark, stored):
     rows = scoring.bundle_band_shift(first, bundle, bundle).collect()
     assert all(r.band_a == r.band_b for r in rows)
     assert sum(r.requests for r in rows) == first.count()
+
+
+def test_scores_with_bundles_of_another_folder(spark, stored, tmp_path):
+    path, b, w = stored
+    bundle = replace(bnd.load_bundle(b, w), bundle_id=7, platt_b=1.5)
+    bnd.save_bundles(*bnd.bundle_frames(spark, bundle), str(tmp_path))
+    got = {r.request_id: r.svm_prob for r in jobs.score_records(spark, path, models=str(tmp_path)).collect()}
+    direct = scoring.score_records(scoring.first_deliveries(tables.score_requests(spark, path)), bundle)
+    assert got == {r.request_id: r.svm_prob for r in direct.collect()}
+    own = {r.request_id: r.svm_prob for r in jobs.score_records(spark, path).collect()}
+    assert got != own and got.keys() == own.keys()
