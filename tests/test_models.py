@@ -41,6 +41,15 @@ def test_kernel_separates_xor_and_linear_does_not(spark):
     assert accuracy(lin) < 0.75
 
 
+def test_landmarks_with_equal_features_are_all_kept(spark):
+    df = labelled(spark, _xor(n=5) * 2)
+    ids, z = svm.pick_landmarks(df, 300)
+    assert sorted(ids) == list(range(40)) and z.shape == (40, 2)
+    model = svm.fit_svm(df, 10.0, "rbf", "auto", n_landmarks=300)
+    assert model.nystrom.dim <= 20
+    assert model.margins(df).where((F.col("margin") > 0) != (F.col("target") == 1)).count() == 0
+
+
 def test_platt_is_monotone_and_near_optimal(spark):
     rng = np.random.default_rng(3)
     rows = [(i, float(m), int(m + rng.normal(0, 1) > 0)) for i, m in enumerate(rng.normal(0, 2, 400))]
