@@ -147,11 +147,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     learned = F.arrow_udf(_features, "struct<words:array<int>,stats:array<double>>").asNondeterministic()
     rows = (texts.join(F.broadcast(chosen), "key").select("key", "label", learned("text").alias("x"))
-            .select("key", "label", "x.words", "x.stats").toPandas().sort_values(["key", "label"]))
-    if rows.empty:
+            .select("key", "label", "x.words", "x.stats").toArrow()
+            .sort_by([("key", "ascending"), ("label", "ascending")]).combine_chunks())
+    if not rows.num_rows:
         size = (1 << WORD_BITS) + len(STATISTICS)
         return Model(0.0, np.zeros(size), np.zeros((size, RANK)), np.zeros(len(STATISTICS)), np.ones(len(STATISTICS)))
-    return fit([np.asarray(w) for w in rows["words"]], np.vstack(rows["stats"]), rows["label"].to_numpy())
+    words, stats = rows["words"].chunk(0), rows["stats"].chunk(0)
+    ends = np.cumsum(words.value_lengths().to_numpy())
+    return fit(np.split(words.flatten().to_numpy(), ends[:-1]), stats.flatten().to_numpy().reshape(rows.num_rows, -1),
+               rows["label"].to_numpy())
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", into: str = "score") -> DataFrame:
