@@ -116,12 +116,24 @@ def _grid(prep: Prepared, grid=None, landmarks: int = P.N_LANDMARKS, seed: int =
     return train, *svm.grid_search(train, grid=grid, n_landmarks=landmarks, seed=seed)
 
 
+def _svm_tensors(prep: Prepared, model: svm.KernelModel) -> dict[str, np.ndarray]:
+    """The scaler and everything the fitted SVM needs to score a row, as bundle tensors."""
+    tensors = {"scaler_mean": np.array([prep.scaler.mean]), "scaler_scale": np.array([prep.scaler.scale]),
+               "svm_intercept": np.array([[model.linear.intercept]])}
+    if model.kernel == "linear":
+        return tensors | {"svm_coef": model.linear.coef.reshape(1, -1)}
+    z, dual = model.support()
+    return tensors | {"svm_support": z, "svm_dual": dual.reshape(-1, 1)}
+
+
 def svm_grid_search(spark: SparkSession, folder: str, landmarks: int = P.N_LANDMARKS,
                     seed: int = P.SEED, output: str | None = None) -> DataFrame:
     """Five-fold F1 of every candidate; refit the best on all train rows and save it.
 
     The refitted model's parameters and cross-validated score are written
-    as JSON under ``output`` (default: the shared checkpoint folder).
+    as JSON to ``best`` under ``output`` (default: the shared checkpoint
+    folder), its scaler and SVM tensors to ``weights``, one row per cell as
+    in a bundle.
     """
     prep = Prepared(spark, folder, seed)
     train, rows, _models = _grid(prep, landmarks=landmarks, seed=seed)
@@ -132,6 +144,7 @@ def svm_grid_search(spark: SparkSession, folder: str, landmarks: int = P.N_LANDM
     info = {"c": c, "kernel": kernel, "gamma": gamma, "gamma_value": model.gamma,
             "cv_f1": score, "intercept": model.linear.intercept}
     spark.createDataFrame([(json.dumps(info),)], "value string").write.mode("error").text(f"{out}/best")
+    bnd.weight_cells(spark, 0, _svm_tensors(prep, model)).drop("bundle_id").write.mode("error").parquet(f"{out}/weights")
     return spark.createDataFrame(rows, "c double, kernel string, gamma string, mean_f1 double, is_best boolean")
 
 
@@ -194,16 +207,7 @@ def train_and_compare(spark: SparkSession, folder: str, max_epochs: int = P.MAX_
     final = svm.fit_svm(prep.train_weighted(), c, kernel, gamma, landmarks, seed)
     platt_a, platt_b = svm.platt_scaling(svm.out_of_fold_margins(train, models, c, kernel, gamma))
 
-    tensors = net.tensors()
-    tensors["scaler_mean"] = np.array([prep.scaler.mean])
-    tensors["scaler_scale"] = np.array([prep.scaler.scale])
-    tensors["svm_intercept"] = np.array([[final.linear.intercept]])
-    if final.kernel == "linear":
-        tensors["svm_coef"] = final.linear.coef.reshape(1, -1)
-    else:
-        z, dual = final.support()
-        tensors["svm_support"] = z
-        tensors["svm_dual"] = dual.reshape(-1, 1)
+    tensors = net.tensors() | _svm_tensors(prep, final)
     draft = bnd.Bundle(bundle_id=0, svm_kernel=final.kernel, svm_c=c,
                        svm_gamma=final.gamma, platt_a=platt_a, platt_b=platt_b,
                        ann_threshold=0.5, svm_threshold=0.5, cv_f1=cv_f1, tensors=tensors)

@@ -174,6 +174,14 @@ def load_bundle(bundles: DataFrame, weights: DataFrame, bundle_id: int | None =
         cv_f1=h["cv_f1"], tensors=tensors)
 
 
+def weight_cells(spark: SparkSession, bundle_id: int, tensors: dict[str, np.ndarray]) -> DataFrame:
+    """Tensors as rows of ``bundle_weights``, one per cell."""
+    cells = [(bundle_id, name, int(i), int(j), float(arr[i, j]))
+             for name, arr in tensors.items()
+             for i in range(arr.shape[0]) for j in range(arr.shape[1])]
+    return spark.createDataFrame(cells, tables.BUNDLE_WEIGHTS)
+
+
 def bundle_frames(spark: SparkSession, bundle: Bundle, created_at=None):
     """The bundle as (bundles row, bundle_weights rows) DataFrames."""
     import datetime as dt
@@ -185,10 +193,7 @@ def bundle_frames(spark: SparkSession, bundle: Bundle, created_at=None):
           float(bundle.platt_a), float(bundle.platt_b), float(bundle.ann_threshold),
           float(bundle.svm_threshold), float(bundle.cv_f1))],
         tables.BUNDLES)
-    cells = [(bundle.bundle_id, name, int(i), int(j), float(arr[i, j]))
-             for name, arr in bundle.tensors.items()
-             for i in range(arr.shape[0]) for j in range(arr.shape[1])]
-    return head, spark.createDataFrame(cells, tables.BUNDLE_WEIGHTS)
+    return head, weight_cells(spark, bundle.bundle_id, bundle.tensors)
 
 
 def save_bundles(bundles: DataFrame, weights: DataFrame, folder: str) -> None:

@@ -4,7 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cardiokit.functions import numeric
 from cardiokit.operators import mlp, svm
+from cardiokit.plans import training
+
+from conftest import folder
 
 
 def labelled(spark, points, weight=1.0):
@@ -167,3 +171,18 @@ def test_network_averaging_in_spark_matches_driver(spark, monkeypatch):
     for a, b in zip(local.params, summed.params):
         assert np.allclose(a, b, rtol=1e-9, atol=1e-12)
     assert [round(h["val_loss"], 9) for h in local.history] == [round(h["val_loss"], 9) for h in summed.history]
+
+
+def test_grid_search_saves_the_whole_refitted_model(spark, scratch, monkeypatch):
+    monkeypatch.setattr(svm, "candidates", lambda: [(1.0, "rbf", "scale")])
+    found = training.svm_grid_search(spark, folder("sf0.001"), landmarks=20, output=f"{scratch}/search").collect()
+    assert [r.is_best for r in found] == [True]
+    saved = spark.read.parquet(f"{scratch}/search/weights").toPandas()
+    t = {name: cells.pivot(index="i", columns="j", values="value").to_numpy() for name, cells in saved.groupby("tensor")}
+    prep = training.Prepared(spark, folder("sf0.001"))
+    model = svm.fit_svm(prep.train_weighted(), 1.0, "rbf", "scale", 20)
+    rows = model.margins(prep.part("test")).select("features", "margin").toPandas()
+    margins = numeric.rbf_margin(np.vstack(rows["features"]), t["svm_support"], t["svm_dual"][:, 0], model.gamma,
+                                 t["svm_intercept"][0, 0])
+    assert np.allclose(margins, rows["margin"], atol=1e-3)
+    assert np.allclose(t["scaler_mean"][0], prep.scaler.mean)
