@@ -3,9 +3,10 @@
 Words and their frequent successors are counted over all training texts.
 The trie is cut by word hash into files: each has its words in order, for
 each word a pointer to its successors, the successors in order within their
-word, and probabilities quantised to a byte. Every executor fetches the
-files once and maps them into memory, so its tasks share one copy and read
-only the pages they touch.
+word, and probabilities quantised to a byte. Tasks copy the files they need
+from the shared folder to their executor, once for all its tasks, and map
+them into memory, so they share one copy and read only the pages they touch.
+The shared folder must be one that Arrow's file systems can open.
 
 Probabilities are discounted counts. A word's successors keep what their
 counts leave after the discount; the rest goes to all words by their own
@@ -16,11 +17,14 @@ further word.
 from __future__ import annotations
 
 import json
+import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,8 +98,21 @@ def pack(arrays: dict[str, np.ndarray]) -> bytes:
     return head + b" " * (-(len(head) + 1) % 64) + b"\n" + b"".join(parts)
 
 
+def fetched(path: str) -> str:
+    """This executor's copy of a file of the trie, named by trie and shard, as base names recur between shards."""
+    trie, shard = path.split("/")[-3:-1]
+    local = os.path.join(SparkFiles.getRootDirectory(), f"trie-{trie}-{shard}")
+    if not os.path.exists(local):
+        # Tasks may fetch at the same time: each writes a file of its own, and the last to finish stays.
+        fresh = f"{local}-{uuid.uuid4().hex}"
+        pyarrow.fs.copy_files(path, fresh)
+        os.replace(fresh, local)
+    return local
+
+
 @lru_cache(maxsize=None)
 def mapped(path: str) -> dict[str, np.ndarray]:
+    path = fetched(path)
     with open(path, "rb") as file:
         head = file.readline()
     return {name: np.memmap(path, dtype, "r", len(head) + at, (n,)) if n else np.zeros(0, dtype)
@@ -126,14 +143,14 @@ def _build(words: pa.Table, pairs: pa.Table) -> pa.Table:
 
 
 class Model:
-    """Names of the trie's files in order of their hashes, and the totals of the training texts."""
+    """Paths of the trie's files in order of their hashes, and the totals of the training texts."""
 
     def __init__(self, files: list[str], tokens: int, words: int):
         self.files, self.tokens, self.words = files, tokens, words
 
 
 def train(texts: DataFrame, text: str = "text") -> Model:
-    """Count words and successors over all rows and hand the trie to the executors.
+    """Count words and successors over all rows and write the trie to the shared folder.
 
     Null and empty texts are one end-of-text token each.
     """
@@ -158,10 +175,7 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     folder = new_output_dir(spark, "trie")
     built.select("shard", F.col("value").cast("string")).write.partitionBy("shard").text(folder)
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select("path").toPandas()
-    files = {}
-    for path in listed["path"]:
-        spark.sparkContext.addFile(path)
-        files[int(path.split("shard=")[1].split("/")[0])] = path.rsplit("/", 1)[1]
+    files = {int(path.rsplit("shard=", 1)[1].split("/")[0]): path for path in listed["path"]}
     return Model([files.get(k, "") for k in range(1 << bits)], total.tokens, total.words)
 
 
@@ -176,7 +190,7 @@ def look_up(model: Model, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
         65 - len(model.files).bit_length())) if len(model.files) > 1 else []
     for name, own in zip(model.files, np.split(np.arange(len(words)), edges)):
         if name and len(own):
-            file = mapped(SparkFiles.get(name))
+            file = mapped(name)
             found = eliasfano.find(_part(file, "words"), words[own] >> np.uint64(8), np.zeros(len(own), np.int64),
                                    np.full(len(own), len(file["count"])))
             own, found = own[found >= 0], found[found >= 0]
@@ -190,7 +204,7 @@ def held_by_context(model: Model, contexts: np.ndarray, places: np.ndarray, succ
     shards = (contexts >> np.uint64(65 - len(model.files).bit_length())).astype(int) if len(model.files) > 1 else np.zeros(
         len(contexts), int)
     for k in np.unique(shards[places >= 0]):
-        file = mapped(SparkFiles.get(model.files[k]))
+        file = mapped(model.files[k])
         own = np.flatnonzero((shards == k) & (places >= 0))
         pointers = _part(file, "pointers")
         first = eliasfano.access(pointers, places[own]).astype(np.int64)

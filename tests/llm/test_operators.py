@@ -149,6 +149,17 @@ def test_model_knows_its_training_texts(spark, docs, empty):
     assert language.score(docs, language.train(empty)).where("language.n_known > 0").count() == 0
 
 
+def test_model_in_many_files_scores_alike(spark, monkeypatch):
+    made = spark.createDataFrame([(sentence(i % 50, 30),) for i in range(200)], "text string")
+    whole = [r.language for r in language.score(made, language.train(made)).collect()]
+    monkeypatch.setattr(language, "SHARD_WORDS", 50)
+    model = language.train(made)
+    assert len(model.files) >= 16
+    for one, other in zip(whole, (r.language for r in language.score(made, model).collect())):
+        assert one.n_known == other.n_known and one.base_score == pytest.approx(other.base_score)
+        assert one.score == pytest.approx(other.score, rel=0.01)
+
+
 def test_monotone_sequences_come_back():
     values = np.sort(np.random.default_rng(2).integers(0, 1 << 40, 3000)).astype(np.uint64)
     assert (eliasfano.access(eliasfano.encode(values), np.arange(3000)) == values).all()
