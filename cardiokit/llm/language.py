@@ -1,6 +1,7 @@
 """Score texts with an n-gram model kept as an Elias-Fano trie on disk.
 
-Words and their frequent successors are counted over all training texts.
+Words and their successors are counted over all training texts; a successor
+is kept if it follows its word at least twice.
 The trie is cut by word hash into files: each has its words in order, for
 each word a pointer to its successors, the successors in order within their
 word, and probabilities quantised to a byte. Tasks copy the files they need
@@ -37,8 +38,9 @@ from cardiokit.session import new_output_dir
 END = np.uint64(0x5EED)
 DISCOUNT = 0.75
 LEAST_PAIRS = 2
-FREQUENT_SHARE = 5e-5  # successors are kept among words that make up this share of all, so 20,000 words at most
-SHARD_WORDS = 4_000_000
+SHARD_WORDS = 4_000_000  # in one file, successors included
+LOT_TOKENS = 1 << 22
+BATCH_ROWS = 1 << 16
 LEVELS = 256
 
 SCORES = "struct<n_tokens:bigint,n_known:bigint,base_score:double,score:double>"
@@ -59,24 +61,31 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def _pair_counter(frequent):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts of two frequent words in a row; both places in the list of frequent words make one number."""
-        known = frequent.value
-        for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for _, tokens, bounds in token_hashes(batch["text"]):
-                at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-                ok = known[at] == tokens
-                both = ok[:-1] & ok[1:]
-                both[bounds[1:-1] - 1] = False
-                found.append((at[:-1] * len(known) + at[1:])[both])
-            pairs, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(known[pairs // len(known)].view(np.int64)), pa.array(known[pairs % len(known)].view(np.int64)),
-                 pa.array(counts)], ["word", "successor", "n"])
-
-    return count
+def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of many texts at a time, and which of them have a successor in their text."""
+    lot, size = [], 0
+    for batch in batches:
+        for _, tokens, bounds in token_hashes(batch["text"]):
+            followed = np.ones(len(tokens), dtype=bool)
+            followed[bounds[1:] - 1] = False
+            lot.append((tokens, followed))
+            size += len(tokens)
+            if size >= LOT_TOKENS:
+                yield tuple(map(np.concatenate, zip(*lot)))
+                lot, size = [], 0
+    if lot:
+        yield tuple(map(np.concatenate, zip(*lot)))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of two words in a row. Of the second only the half of its hash that the trie keeps."""
+    for tokens, followed in _lots(batches):
+        words, at = np.unique(tokens, return_inverse=True)
+        pairs, counts = np.unique((at[:-1] * len(words) + at[1:])[followed[:-1]], return_counts=True)
+        first, second = np.divmod(pairs, len(words))
+        yield from pa.Table.from_arrays(
+            [pa.array(words[first].view(np.int64)), pa.array((words[second] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+             pa.array(counts)], ["word", "successor", "n"]).to_batches(BATCH_ROWS)
 
 
 def quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -125,7 +134,7 @@ def _build(words: pa.Table, pairs: pa.Table) -> pa.Table:
     order = np.argsort(word)
     word, n = word[order], n[order]
     context = np.searchsorted(word, pairs["word"].to_numpy().view(np.uint64))
-    successor, m = pairs["successor"].to_numpy().view(np.uint64) >> np.uint64(32), pairs["n"].to_numpy()
+    successor, m = pairs["successor"].to_numpy().view(np.uint32), pairs["n"].to_numpy()
     order = np.lexsort((successor, context))
     context, successor, m = context[order], successor[order], m[order]
     held = (m - DISCOUNT) / n[context]
@@ -161,15 +170,10 @@ def train(texts: DataFrame, text: str = "text") -> Model:
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     if not total.words:
         return Model([], 0, 0)
-    often = words.where(F.col("n") >= max(LEAST_PAIRS, FREQUENT_SHARE * total.tokens)).select("word").toPandas()["word"]
-    frequent = np.sort(often.to_numpy().astype(np.int64).view(np.uint64))
-    bits = max(0, int(total.words // SHARD_WORDS).bit_length())
+    pairs = stored(texts.mapInArrow(_count_pairs, "word bigint, successor int, n bigint").groupBy("word", "successor")
+                   .agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS), "pairs")
+    bits = int((total.words + pairs.count()) // SHARD_WORDS).bit_length()
     shard = (F.shiftrightunsigned("word", 64 - bits) if bits else F.lit(0)).cast("int")
-    pairs = spark.createDataFrame([], "word bigint, successor bigint, n bigint")
-    if len(frequent):
-        pairs = (texts.mapInArrow(_pair_counter(spark.sparkContext.broadcast(frequent)),
-                                  "word bigint, successor bigint, n bigint")
-                 .groupBy("word", "successor").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAIRS))
     built = (words.withColumn("shard", shard).groupBy("shard").cogroup(pairs.withColumn("shard", shard).groupBy("shard"))
              .applyInArrow(_build, "shard int, value binary"))
     folder = new_output_dir(spark, "trie")
@@ -229,7 +233,7 @@ def _score(texts: pa.Array, model: Model) -> pa.Array:
         before = at[:-1].copy()
         inside = np.ones(len(before), dtype=bool)
         inside[bounds[1:-1] - 1] = False
-        # Few of the pairs are distinct, as most words that can have successors are common.
+        # Pairs repeat, so each is looked up once.
         pairs, back = np.unique(before * len(words) + at[1:], return_inverse=True)
         first, second = pairs // len(words), pairs % len(words)
         held = held_by_context(model, words[first], place[first], words[second])

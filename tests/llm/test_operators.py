@@ -149,6 +149,14 @@ def test_model_knows_its_training_texts(spark, docs, empty):
     assert language.score(docs, language.train(empty)).where("language.n_known > 0").count() == 0
 
 
+def test_rare_words_have_successors_in_large_corpora(spark):
+    made = spark.createDataFrame([("to be or not " * 50_000,)] + [("rare pair",)] * 3, "text string")
+    model = language.train(made)
+    one, two = (language.score(spark.createDataFrame([(t,)], "text string"), model).first().language
+                for t in ("rare pair", "pair rare"))
+    assert one.base_score == pytest.approx(two.base_score) and one.score > two.score + 1
+
+
 def test_model_in_many_files_scores_alike(spark, monkeypatch):
     made = spark.createDataFrame([(sentence(i % 50, 30),) for i in range(200)], "text string")
     whole = [r.language for r in language.score(made, language.train(made)).collect()]
