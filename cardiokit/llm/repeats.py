@@ -4,10 +4,12 @@ Every window of 100 bytes is tied to one anchor inside it, the 32 bytes with
 the smallest hash. Equal windows have equal anchors, so only the stretches
 around anchors that occur more than once have to be compared. A first scan
 finds those anchors, and tells which of them lie in the same stretch each time
-and which in stretches that differ; it leaves two filters of fixed size. A
+and which in stretches that differ; it leaves three filters of fixed size. A
 second scan sends the places of the former, and the text around the latter,
 each repeated stretch once for each batch of documents, to the task that holds
-its anchor. There every window but the first is marked.
+its anchor. There every window but the first is marked. Where an anchor has too
+many differing stretches for one task, such as a licence line in most
+documents, each window goes by its own hash instead, on which equal ones agree.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from cardiokit.llm.textbytes import buffer_of, range_hashes, slices
 
 LENGTH = 100
 ANCHOR = 32
-FILTER_BITS = 27  # two filters of 16 MB; add a bit for every doubling beyond about a terabyte of text
+FILTER_BITS = 27  # three filters of 16 MB; add a bit for every doubling beyond about a terabyte of text
 COMPARED_WINDOWS = 1 << 18
+CROWDED = 1 << 16  # differing stretches of one anchor, from which on they are spread over tasks
 
 FOUND = "doc bigint, start bigint, stop bigint, anchor bigint, around binary"
 
@@ -146,7 +149,7 @@ def _holds(bits: np.ndarray, anchor: np.ndarray) -> np.ndarray:
 def _stretches(length: int, filters):
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeats within a batch, and the stretches that others must be compared with."""
-        repeated, differing = filters.value
+        repeated, differing, crowded = filters.value
         for batch in batches:
             ids = batch["doc"].to_numpy()
             alike, kept, size = [], [], 0
@@ -155,6 +158,10 @@ def _stretches(length: int, filters):
                 doc, start, count = ids[low + text], first - bounds[text], last - first + 1
                 differs = _holds(differing, anchor)
                 same = _holds(repeated, anchor) & ~differs
+                spread = _holds(crowded, anchor)
+                if spread.any():
+                    yield from _single_windows(part, doc[spread], start[spread], count[spread], first[spread], length)
+                    differs &= ~spread
                 alike.append((doc[same], start[same], count[same], anchor[same]))
                 kept.append((part, doc[differs], start[differs], count[differs], first[differs], anchor[differs]))
                 size += int(count[differs].sum())
@@ -164,13 +171,29 @@ def _stretches(length: int, filters):
             yield from _reduced(kept, length)
             if alike:
                 doc, start, count, anchor = (np.concatenate([a[i] for a in alike]) for i in range(4))
-                later = _later(doc, start, anchor)
-                yield _batch(*_merged(doc[later], start[later], (start + count + length - 1)[later]))
-                yield _batch(doc[~later], start[~later], (start + count)[~later], anchor[~later].view(np.int64))
+                yield from _places(doc, start, count, anchor, length)
 
     return stretches
 
 
+def _places(doc: np.ndarray, start: np.ndarray, count: np.ndarray, hashes: np.ndarray,
+            length: int) -> Iterator[pa.RecordBatch]:
+    """Repeats among stretches that are equal if their hashes are, and the first of each, without its text."""
+    later = _later(doc, start, hashes)
+    yield _batch(*_merged(doc[later], start[later], (start + count + length - 1)[later]))
+    yield _batch(doc[~later], start[~later], (start + count)[~later], hashes[~later].view(np.int64))
+
+
+def _single_windows(part: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, at: np.ndarray,
+                    length: int) -> Iterator[pa.RecordBatch]:
+    """Every window of some runs as a stretch of its own, which its own hash takes to a task."""
+    owner = np.repeat(np.arange(len(count)), count)
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    place = at[owner] + step
+    yield from _places(doc[owner], start[owner] + step, np.ones(len(owner), np.int64),
+                       range_hashes(part, place, place + length), length)
+
+
 def _reduced(kept: list[tuple], length: int) -> Iterator[pa.RecordBatch]:
     if not sum(len(k[1]) for k in kept):
         return
@@ -253,6 +276,25 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                      ("n_spans", pa.int64())]))
 
 
+def to_compare(usable: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Repeats found inside a task, with a null anchor, and the stretches to compare with those of the same anchor.
+
+    ``usable`` has columns doc and text.
+    """
+    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS + 6)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
+    known = (usable.mapInArrow(_anchors(length), "anchor bigint, n bigint, least bigint, greatest bigint").groupBy("anchor")
+             .agg(F.sum("n").alias("n"), (F.min("least") != F.max("greatest")).alias("differs")).where("n > 1")
+             .groupBy(place.alias("place"))
+             .agg(F.bit_or(bit).alias("repeated"), F.bit_or(F.when(F.col("differs"), bit).otherwise(0)).alias("differing"),
+                  F.bit_or(F.when(F.col("differs") & (F.col("n") > CROWDED), bit).otherwise(0)).alias("crowded"))
+             ).toPandas()
+    filters = np.zeros((3, 1 << (FILTER_BITS - 6)), np.uint64)
+    for bits, name in zip(filters, ("repeated", "differing", "crowded")):
+        bits[known["place"].to_numpy().astype(np.int64)] = known[name].to_numpy().astype(np.int64).view(np.uint64)
+    return usable.mapInArrow(_stretches(length, usable.sparkSession.sparkContext.broadcast(filters)), FOUND)
+
+
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """Cut every byte that a string of ``length`` bytes covers which also starts earlier.
 
@@ -262,20 +304,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     texts are empty. Rows without a key lose nothing and count as no one's
     earlier text. Keys should be unique; rows that share one share their cuts.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
-    usable = texts.where("doc is not null")
-    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS + 6)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
-    known = (usable.mapInArrow(_anchors(length), "anchor bigint, n bigint, least bigint, greatest bigint").groupBy("anchor")
-             .agg(F.sum("n").alias("n"), (F.min("least") != F.max("greatest")).alias("differs")).where("n > 1")
-             .groupBy(place.alias("place"))
-             .agg(F.bit_or(bit).alias("repeated"), F.bit_or(F.when(F.col("differs"), bit).otherwise(0)).alias("differing"))
-             ).toPandas()
-    filters = np.zeros((2, 1 << (FILTER_BITS - 6)), np.uint64)
-    for bits, name in zip(filters, ("repeated", "differing")):
-        bits[known["place"].to_numpy().astype(np.int64)] = known[name].to_numpy().astype(np.int64).view(np.uint64)
-    spans = (usable.mapInArrow(_stretches(length, spark.sparkContext.broadcast(filters)), FOUND)
+    spans = (to_compare(texts.where("doc is not null"), length)
              .repartition(F.coalesce("anchor", F.xxhash64("doc", "start"))).sortWithinPartitions("anchor")
              .mapInArrow(_compare(length), "doc bigint, start bigint, stop bigint")
              .groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans")))

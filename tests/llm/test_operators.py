@@ -130,6 +130,18 @@ def test_repeated_passages_go(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_common_line_is_compared_in_many_tasks(spark, monkeypatch):
+    line = sentence(7, 14)[:60]
+    texts = [f"{sentence(100 + i % 50, 30)} {line} {sentence(200 + i % 40, 30)}" for i in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(12)
+    whole = repeats.remove_repeats(docs).orderBy("doc_id").collect()
+    assert sum(r.n_removed for r in whole) > 0
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+    assert repeats.remove_repeats(docs).orderBy("doc_id").collect() == whole
+    held = repeats.to_compare(docs.withColumnRenamed("doc_id", "doc")).where("around is not null")
+    assert all(r["count"] <= 20 for r in held.groupBy("anchor").count().collect())
+
+
 def test_texts_without_repeats_stay_whole(spark):
     texts = [" ".join(f"{i}word{k}" for k in range(60)) for i in range(3)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
