@@ -3,14 +3,16 @@
 Strict patterns give spans that always count. Beside them a generous pattern
 proposes anything that looks like one, whatever its separators; boosted
 trees judge each proposal by its format and its neighbourhood. They learn
-from a sample of the texts themselves: proposals that the strict patterns
-confirm against those they don't, without seeing the marks that the strict
-patterns insist on. A threshold is set on texts not learned from, so that at
-least 99 of 100 selected proposals there are confirmed ones.
+from a sample of the texts themselves. Confirmed spans, rewritten in place into
+loose forms that the strict patterns miss, show what to find; dates, versions
+and ids, put in the same places or found in the texts, show what to leave. A
+threshold is set on texts not learned from, so that at least 99 of 100 selected
+proposals there are rewritten personal data.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import dataclass
 
@@ -89,7 +91,7 @@ def features(text: str, start: int, stop: int, kind: int) -> list[int]:
     word = re.search(r"([a-z]*)[^A-Za-z]*$", text[max(0, start - 24):start].lower())[1]
     return [kind, sum(groups), len(groups), *(groups[-3:] + [0, 0, 0])[:3], body.count(" "), body.count("-"),
             body.count("("), body.count("."), before.isalnum(), after.isalnum(), before in "=\"'#$&*%" and before != "",
-            word in ("tel", "phone", "call", "card", "mobile", "fax", "ip", "mail", "email", "contact"),
+            body[-1:].isalpha(), word in ("tel", "phone", "call", "card", "mobile", "fax", "ip", "mail", "email", "contact"),
             passes_luhn("".join(c for c in body if "0" <= c <= "9"))]
 
 
@@ -97,19 +99,60 @@ def _overlaps(span: tuple[int, int, int], others: list[tuple[int, int, int]]) ->
     return any(span[0] < o[1] and o[0] < span[1] for o in others)
 
 
+def loose_form(found: str, kind: int, draw: random.Random) -> str:
+    """Personal data written as the strict patterns don't expect it."""
+    if kind == 0:
+        at, dot = draw.choice(((" (at) ", " (dot) "), (" [at] ", " [dot] "), ("(at)", "."), (" (at) ", "."), ("[at]", "[dot]")))
+        name, host = found.split("@", 1)
+        return name + at + host.replace(".", dot)
+    if kind == 2:
+        digits = re.sub("[^0-9]", "", found)
+        return draw.choice((".", "  ", " -")).join(digits[k:k + 4] for k in range(0, len(digits), 4))
+    bare = found.lstrip("+")
+    return draw.choice((bare, *(re.sub("[^0-9]+", mark, bare) for mark in " .-")))
+
+
+def ordinary_run(draw: random.Random) -> str:
+    """A date, a version, an id, or a time or price after (at)."""
+    year, month, day = draw.randint(1950, 2049), draw.randint(1, 12), draw.randint(1, 28)
+    return draw.choice((
+        f"{year}-{month:02}-{day:02}", f"{day:02}.{month:02}.{year}", f"{year}-{month:02}-{day:02} {draw.randint(0, 23):02}",
+        f"{draw.randint(1, 20)}.{draw.randint(0, 99)}.{draw.randint(0, 99)}.{draw.randint(1000, 99999)}",
+        f"{draw.randint(1, 20)}.{draw.randint(0, 9)}.{year}{month:02}{day:02}",
+        str(draw.randrange(10 ** 8, 10 ** draw.randint(9, 13))), f"open (at) {draw.randint(1, 12)}.{draw.randint(0, 59):02}"))
+
+
+def _is_ordinary(text: str, start: int, stop: int) -> bool:
+    """Whether a proposal that is not strict can only be an id: digits without separators, or a part of a word."""
+    return text[start:stop].isdigit() or text[max(0, start - 1):start].isalnum() or text[stop:stop + 1].isalnum()
+
+
 def _examples(texts: pa.Array) -> pa.Array:
+    """Features of rewritten personal data (last value 1) and of ordinary runs (last value 0) for each text."""
     rows = []
     for text in texts.to_pylist():
         text = text or ""
         strict = strict_spans(text)
-        rows.append([[*map(int, features(text, *span)), int(_overlaps(span, strict))] for span in proposals(text)])
+        found = [[*map(int, features(text, *span)), 0] for span in proposals(text)
+                 if not _overlaps(span, strict) and _is_ordinary(text, *span[:2])]
+        for start, stop, kind in strict:
+            if kind == 1:
+                continue
+            draw = random.Random(text[start:stop])
+            before, after = text[max(0, start - 24):start], text[stop:stop + 8]
+            for label, put in ((1, loose_form(text[start:stop], kind, draw)), (0, ordinary_run(draw))):
+                made, place = before + put + after, (len(before), len(before) + len(put), kind)
+                known = strict_spans(made)
+                found += [[*map(int, features(made, *span)), label] for span in proposals(made)
+                          if _overlaps(span, [place]) and not _overlaps(span, known)]
+        rows.append(found)
     return pa.array(rows, pa.list_(pa.list_(pa.int32())))
 
 
 def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = SAMPLE_ROWS) -> Judge:
     """Learn to judge proposals from at most ``sample_rows`` texts, those whose keys hash lowest.
 
-    With too few proposals of either sort nothing beyond the strict spans is selected.
+    With too few examples of either sort nothing beyond the strict spans is selected.
     """
     chosen = docs.select(key).dropna().distinct().orderBy(F.xxhash64(key), key).limit(sample_rows)
     examples = F.arrow_udf(_examples, "array<array<int>>").asNondeterministic()
@@ -118,7 +161,7 @@ def learn(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows:
     data = np.array([list(x) for found in rows["x"] for x in found], dtype=np.int64)
     if len(data) < 100 or not 10 <= data[:, -1].sum() <= len(data) - 10:
         return Judge([], 2.0)
-    held = np.arange(len(data)) % 4 == 0
+    held = np.repeat(np.arange(len(rows)) % 4 == 0, rows["x"].map(len))
     trees = boosting.fit(data[~held, :-1], data[~held, -1].astype(float))
     score, truth = boosting.probability(trees, data[held, :-1]), data[held, -1]
     order = np.argsort(-score, kind="stable")

@@ -196,6 +196,18 @@ def test_personal_data_is_found_and_cut(spark, empty):
     assert rows[2].personal == rows[3].personal == [] and personal.find_personal(empty, personal.learn(empty)).count() == 0
 
 
+def test_loose_personal_data_is_found(spark):
+    # Made-up addresses and numbers.
+    made = [(i, f"{sentence(i, 5)} ann.{i}@mail{i % 7}.example.org {sentence(i + 1, 5)} +1 ({200 + i}) 555-{1000 + 7 * i} "
+                f"{sentence(i + 2, 5)}") for i in range(400)]
+    judge = personal.learn(spark.createDataFrame(made, "doc_id int, text string"))
+    texts = ["write to bob (at) host (dot) example (dot) org today", "or ring 1 (555) 010-9999 today",
+             "built on 2024-03-17 as 4.12.7.20931 today", "order 4815162342 is open (at) 9.30 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [personal.KINDS[s.kind] for s in r.personal] for r in personal.find_personal(docs, judge).collect()}
+    assert found == {0: ["email"], 1: ["phone"], 2: [], 3: []}
+
+
 def test_quality_is_learned(spark, docs, empty):
     made = [(i, sentence(i, 40) if i % 2 else sentence(i, 40).upper().replace(" ", "!! "), i % 2) for i in range(400)]
     table = spark.createDataFrame(made, "doc_id bigint, text string, quality int")
