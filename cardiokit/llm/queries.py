@@ -7,10 +7,13 @@ document or vector with the figures that describe what the operator decided.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardiokit.llm import decontaminate, jaccard, language, lattice, mixture, personal, quality, repeats, shard
+from cardiokit.llm import (alignment, copies, decontaminate, jaccard, language, lattice, mixture, personal, periodic,
+                           quality, repeats, shard)
 
 SHARDS = 40
 
@@ -105,3 +108,36 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 100 bytes that occur earlier."""
     left = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with equal texts, of which the one with the largest id stays."""
+    found = copies.find_copies(_table(spark, folder, "documents").select("doc_id", "text"), keep="largest")
+    return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+                        F.lower(F.hex("fingerprint")).alias("text_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Words that repeat at once in each document: the run with most turns, and digests of all runs and of what stays."""
+    runs = F.col("periodic.runs")
+    turns = F.transform(runs, lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"]))
+    best = F.array_max(turns)
+    start, period, length = -best["col2"], -best["col3"], best["length"]
+    lines = F.transform(runs, lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return periodic.find_runs(docs.select("doc_id", "text")).select(
+        "doc_id", F.size(runs).cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("periodic.collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def aligned_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary cover each document.
+
+    ``tokenizers`` is the folder of the vocabulary files; TOKENIZER_DIR names it by default.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.align_documents(
+        _table(spark, folder, "documents").select("doc_id", "text"), os.path.join(tokenizers, "byte_bpe_50k.json"),
+        os.path.join(tokenizers, "piece_bpe_32k.model"), groups_sha256=digest)
