@@ -2,16 +2,17 @@
 
 Equal texts are brought together first, so each distinct text is tokenised
 once and counts as often as it occurs. Neither vocabulary has tokens that go
-from a word into the space after it; a text is therefore the row of its words,
-and a task aligns each word once. How often the corpus links two tokens is
+from a word into the white space after it; a text is therefore the row of its
+words, and a task aligns each word once. How often the corpus links two tokens is
 counted over all texts and then looked up in blocks of a fixed size.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 
 from cardiokit.llm.links import stored
 
-#: A space after a character that is no white space starts a new word.
-WORD_START = re.compile(r"(?<=[\w!-~])(?= )")
+#: Where neither vocabulary has a token on both sides: before white space, and after a line end.
+WORD_START = re.compile(r"(?<=[\w!-~])(?=[ \n])|(?<=\n)(?=[\w!-~])")
+#: How the byte-level vocabulary parts a text before it joins bytes.
+BYTE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LETTERS_HELD = 2_000_000
 SLICE_LETTERS = 1_000_000
 PAIRS_IN_BLOCK = 2_000_000
@@ -45,77 +48,91 @@ def byte_letters() -> dict[str, int]:
 
 
 class Aligner:
-    """Both tokenizers, the bytes of their tokens, and the words aligned so far."""
+    """Both tokenizers, and the words aligned so far with their counts, groups and linked pairs."""
 
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_file(byte_file)
-        self.a.encode_special_tokens = True
-        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        with open(byte_file, encoding="utf-8") as file:
+            vocabulary = json.load(file)["model"]["vocab"]
         letters = byte_letters()
-        self.a_bytes = [bytes(letters.get(c, 0) for c in self.a.id_to_token(k) or "")
-                        for k in range(self.a.get_vocab_size())]
+        ranks = {bytes(map(letters.__getitem__, token)): k for token, k in vocabulary.items()}
+        self.a = tiktoken.Encoding("bytes", pat_str=BYTE_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         self.b_bytes = [bytes([int(self.b.id_to_piece(k)[3:5], 16)]) if self.b.is_byte(k)
                         else self.b.id_to_piece(k).replace("▁", " ").encode() for k in range(self.b.get_piece_size())]
-        self.before = len(self.b.encode("x"))
-        self.known: dict[str, tuple | None] = {}
+        self.a_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        self.names = np.array(list(map(str, range(max(len(self.a_sizes), len(self.b_sizes))))), dtype=object)
+        self.forget()
+
+    def forget(self) -> None:
+        self.place: dict[str, int] = {}
+        self.groups: list[str] = []
+        self.counts = np.zeros((0, 4), np.int64)  # A tokens, B tokens, groups, links of each word
+        self.links = np.zeros(0, np.int64)
         self.letters = 0
 
-    def _align(self, word: str, a: list[int]) -> tuple | None:
-        """Counts, groups and linked pairs of one word; None where the tokens don't spell it."""
-        b = self.b.encode("x" + word)[self.before:]  # the library puts a space before a text's first word
-        spelled = word.encode()
-        if b"".join(map(self.a_bytes.__getitem__, a)) != spelled or b"".join(map(self.b_bytes.__getitem__, b)) != spelled:
-            return None
-        a_ends = list(accumulate(len(self.a_bytes[k]) for k in a))
-        b_ends = list(accumulate(len(self.b_bytes[k]) for k in b))
-        groups, links, i, j, i0, j0 = [], [], 0, 0, 0, 0
-        while i < len(a):
-            links.append(a[i] * len(self.b_bytes) + b[j])
-            left, right = a_ends[i], b_ends[j]
-            i += left <= right
-            j += right <= left
-            if left == right:
-                groups.append(",".join(map(str, a[i0:i])) + "|" + ",".join(map(str, b[j0:j])))
-                i0, j0 = i, j
-        return len(a), len(b), len(groups), ";".join(groups), links
-
-    def learn(self, words: set[str]) -> None:
-        """Align the words that are not known yet; forget the known ones when they are too many."""
-        if self.letters > LETTERS_HELD:
-            self.known, self.letters = {}, 0
-        new = [word for word in words if word not in self.known]
-        for word, found in zip(new, self.a.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = self._align(word, found.ids)
-            self.letters += len(word)
-
-    def texts(self, texts: list[str]) -> dict[str, pa.Array | list]:
+    def learn(self, words: list[str]) -> None:
+        """Align new words. One that the pieces don't spell has no tokens."""
+        # The library puts a space before a text: a line end keeps it apart from the word, two pieces in all.
+        pieces = [b[2:] for b in self.b.encode(["\n" + word for word in words], num_threads=1)]
+        spelled = [b"".join(map(self.b_bytes.__getitem__, b)) == word.encode() for word, b in zip(words, pieces)]
+        words = [word for _, word in sorted(zip(spelled, words), key=lambda w: not w[0])]
+        pieces = [b for b, right in zip(pieces, spelled) if right]
+        tokens = [self.a.encode_ordinary(word) for word in words[:len(pieces)]]
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (tokens, pieces))
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        a_count, b_count = (np.fromiter(map(len, ids), np.int64) for ids in (tokens, pieces))
+        word_ends = a_ends[np.cumsum(a_count) - 1]
+        cuts, shared = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
+        links = a[np.searchsorted(a_ends, cuts)] * len(self.b_bytes) + b[np.searchsorted(b_ends, cuts)]
+        per_word = [np.diff(np.searchsorted(some, word_ends, "right"), prepend=0) for some in (shared, cuts)]
+        self.place |= {word: len(self.place) + k for k, word in enumerate(words)}
+        self.groups += self._spell(a, b, *(np.searchsorted(shared, ends) for ends in (a_ends, b_ends)),
+                                   np.isin(shared, word_ends)) + [""] * (len(words) - len(pieces))
+        counts = np.zeros((len(words), 4), np.int64)
+        counts[:len(pieces)] = np.column_stack([a_count, b_count, *per_word])
+        self.counts, self.links = np.vstack([self.counts, counts]), np.append(self.links, links)
+        self.letters += sum(map(len, words))
+
+    def _spell(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, last: np.ndarray) -> list[str]:
+        """The groups of each word as text, from the group of each token; ``last`` marks the groups that end words."""
+        row = np.empty(len(a) + len(b), dtype=object)
+        a_last, b_last = (np.diff(group, append=len(last)) > 0 for group in (a_group, b_group))
+        row[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = self.names[a] + np.where(a_last, "|", ",").astype(object)
+        row[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = self.names[b] + np.where(
+            b_last, np.where(last[b_group], "\n", ";"), ",").astype(object)
+        return "".join(row.tolist()).split("\n")[:-1]
+
+    def texts(self, texts: list[str]) -> dict[str, pa.Array]:
         """Columns of ``ALIGNED`` for some whole texts."""
         split = [WORD_START.split(" " + text) if text else [] for text in texts]
-        self.learn({word for words in split for word in words})
-        counts, groups = np.zeros((len(texts), 4), np.int64), []
-        pairs, links, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [0]
-        for k, words in enumerate(split):
-            parts = [self.known[word] for word in words]
-            if not parts or None in parts:
-                groups.append("")
-                sizes.append(0)
-                continue
-            *numbers, spelled, linked = zip(*parts)
-            linked = np.fromiter((pair for some in linked for pair in some), np.int64)
-            counts[k] = *map(sum, numbers), len(linked)
-            groups.append(";".join(spelled))
-            pair, times = np.unique(linked, return_counts=True)
-            pairs.append(pair)
-            links.append(times)
-            sizes.append(len(pair))
-        ends = pa.array(np.cumsum(sizes).astype(np.int32))
+        if self.letters > LETTERS_HELD:
+            self.forget()
+        new = list({word for words in split for word in words if word not in self.place})
+        for k in range(0, len(new), 16_384):
+            self.learn(new[k:k + 16_384])
+        places = np.fromiter(map(self.place.__getitem__, chain.from_iterable(split)), np.int64)
+        row = np.repeat(np.arange(len(texts)), list(map(len, split)))
+        spelled = np.bincount(row[self.counts[places, 0] == 0], minlength=len(texts)) == 0
+        places, row = places[spelled[row]], row[spelled[row]]
+        own = self.counts[places]
+        counts = np.zeros((len(texts), 4), np.int64)
+        np.add.at(counts, row, own)
+        first = np.cumsum(self.counts[:, 3]) - self.counts[:, 3]
+        ends = np.cumsum(own[:, 3])
+        link = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[places] - ends + own[:, 3], own[:, 3])
+        pairs = len(self.a_sizes) * len(self.b_sizes)
+        pair, times = np.unique(np.repeat(row, own[:, 3]) * pairs + self.links[link], return_counts=True)
+        bounds = pa.array(np.searchsorted(pair, np.arange(len(texts) + 1) * pairs).astype(np.int32))
         return dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(pa.array, counts.T.copy()))) | {
-            "groups": pa.array(groups, pa.string()),
-            "pairs": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(pairs))),
-            "links": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(links).astype(np.int32)))}
+            "groups": pa.array([";".join([self.groups[self.place[word]] for word in words]) if right else ""
+                                for words, right in zip(split, spelled)], pa.string()),
+            "pairs": pa.ListArray.from_arrays(bounds, pa.array(pair % pairs)),
+            "links": pa.ListArray.from_arrays(bounds, pa.array(times.astype(np.int32)))}
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:

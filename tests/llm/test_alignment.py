@@ -61,7 +61,7 @@ def test_words_may_be_forgotten():
     aligner = alignment.Aligner(BYTE_FILE, PIECE_FILE)
     whole = aligner.texts(["one two three", "two three four"])
     aligner.letters = alignment.LETTERS_HELD + 1
-    assert aligner.texts(["one two three", "two three four"]) == whole and aligner.letters < 100
+    assert aligner.texts(["one two three", "two three four"]) == whole and 0 < aligner.letters < 100
 
 
 def test_whole_table_of_documents(spark, tmp_path):
