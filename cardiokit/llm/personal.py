@@ -1,13 +1,14 @@
 """Find e-mail and network addresses, card and phone numbers in texts.
 
-Strict patterns give spans that always count. Beside them a generous pattern
-proposes anything that looks like one, whatever its separators; boosted
-trees judge each proposal by its format and its neighbourhood. They learn
-from a sample of the texts themselves. Confirmed spans, rewritten in place into
-loose forms that the strict patterns miss, show what to find; dates, versions
-and ids, put in the same places or found in the texts, show what to leave. A
-threshold is set on texts not learned from, so that at least 99 of 100 selected
-proposals there are rewritten personal data.
+Strict patterns give spans that always count. Beside them generous patterns
+propose anything that looks like one, whatever its separators, and may overlap;
+boosted trees judge each proposal by its format and its neighbourhood, and of
+those that overlap the best stays. The trees learn from a sample of the texts
+themselves. Confirmed spans, rewritten in place into loose forms that the
+strict patterns miss, show what to find; dates, versions and ids, put in the
+same places or found in the texts, show what to leave. A threshold is set on
+texts not learned from, so that at least 99 of 100 selected proposals there are
+rewritten personal data.
 """
 
 from __future__ import annotations
@@ -27,13 +28,17 @@ KINDS = ("email", "ip", "card", "phone")
 SAMPLE_ROWS = 20_000
 PRECISION = 0.99
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Strict patterns. An address is found by what follows its name; no number starts inside another.
+NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-PROPOSED = re.compile(r"[(+]?[0-9](?:[\x20().-]{0,2}[0-9]){7,20}"
-                      r"|[A-Za-z0-9._%+-]+\x20?(?:\(at\)|\[at\])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]+)+")
+
+#: Generous ones, each for one kind; what they propose may overlap.
+LOOSE_HOST = re.compile(r"\x20?(?:\(at\)|\[at\])\x20?[A-Za-z0-9-]+(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]+)+")
+LOOSE_CARD = re.compile(r"[0-9](?:[\x20.-]{0,2}[0-9]){13,18}")
+LOOSE_PHONE = re.compile(r"[(+]?[0-9](?:[\x20().-]{0,2}[0-9]){7,14}")
 
 SPANS = "array<struct<start:int,stop:int,kind:int,base:boolean,score:double>>"
 
@@ -49,19 +54,22 @@ def passes_luhn(digits: str) -> bool:
     return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
 
 
+def addresses(text: str, host: re.Pattern) -> list[tuple[int, int, int]]:
+    """Every host with the name before it, which is never searched for by itself."""
+    found, last = [], 0
+    for m in host.finditer(text):
+        start = m.start()
+        while start > last and text[start - 1] in NAME:
+            start -= 1
+        if start < m.start():
+            last = m.end()
+            found.append((start, last, 0))
+    return found
+
+
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """Start, end and kind of everything the strict patterns find, in order."""
-    found = []
-    at, seen = text.find("@"), 0
-    while at >= 0:
-        # A match lies within one run of the characters that an address can have.
-        low = at
-        while low > seen and EMAIL_RUN.fullmatch(text, low - 1, low):
-            low -= 1
-        run = EMAIL_RUN.match(text, low)
-        found += [(m.start(), m.end(), 0) for m in EMAIL.finditer(text, low, run.end())]
-        seen = run.end()
-        at = text.find("@", seen)
+    found = addresses(text, HOST)
     found += [(m.start(), m.end(), 1) for m in IP.finditer(text)
               if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     for kind, pattern, least, most in ((2, CARD, 14, 19), (3, PHONE, 10, 15)):
@@ -73,14 +81,18 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def proposals(text: str) -> list[tuple[int, int, int]]:
-    found = []
-    for m in PROPOSED.finditer(text):
-        digits = sum("0" <= c <= "9" for c in m[0])
-        parts = m[0].split(".")
-        kind = (0 if "at" in m[0] else 1 if len(parts) == 4 and all(p.isdigit() and len(p) < 4 for p in parts)
-                else 2 if digits >= 14 else 3)
-        found.append((m.start(), m.end(), kind))
-    return found
+    """What each generous pattern finds; one number may be proposed as a card and as a phone number."""
+    return addresses(text, LOOSE_HOST) + [
+        (m.start(), m.end(), kind) for kind, pattern in ((2, LOOSE_CARD), (3, LOOSE_PHONE)) for m in pattern.finditer(text)]
+
+
+def best_apart(spans: list[tuple]) -> list[tuple]:
+    """Of overlapping spans (start, stop, ..., score) those that score best."""
+    chosen = []
+    for span in sorted(spans, key=lambda s: (-s[-1], s)):
+        if not _overlaps(span, chosen):
+            chosen.append(span)
+    return chosen
 
 
 def features(text: str, start: int, stop: int, kind: int) -> list[int]:
@@ -143,7 +155,7 @@ def _examples(texts: pa.Array) -> pa.Array:
             for label, put in ((1, loose_form(text[start:stop], kind, draw)), (0, ordinary_run(draw))):
                 made, place = before + put + after, (len(before), len(before) + len(put), kind)
                 known = strict_spans(made)
-                found += [[*map(int, features(made, *span)), label] for span in proposals(made)
+                found += [[*map(int, features(made, *span)), int(label and span == place)] for span in proposals(made)
                           if _overlaps(span, [place]) and not _overlaps(span, known)]
         rows.append(found)
     return pa.array(rows, pa.list_(pa.list_(pa.int32())))
@@ -188,7 +200,7 @@ def find_personal(docs: DataFrame, judge: Judge, text: str = "text", into: str =
             more = [s for s in proposals(text) if not _overlaps(s, strict)] if shared.value.trees else []
             if more:
                 scores = boosting.probability(shared.value.trees, np.array([features(text, *s) for s in more], dtype=np.int64))
-                found += [(*s, False, float(p)) for s, p in zip(more, scores) if p >= shared.value.threshold]
+                found += best_apart([(*s, False, float(p)) for s, p in zip(more, scores) if p >= shared.value.threshold])
             rows.append([dict(zip(("start", "stop", "kind", "base", "score"), s))
                          for s in sorted(found, key=lambda s: (s[0], s[2]))])
         return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("kind", pa.int32()),

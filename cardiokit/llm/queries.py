@@ -53,7 +53,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources by weights 5, 2 and 1 takes."""
     mixed = mixture.mix(_table(spark, folder, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                        (F.col("mix.size") * F.col("mix.copies")).alias("taken"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,8 +89,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(some, lambda s: F.concat_ws(
             ":", F.element_at(names, s["kind"] + 1), s["start"], s["stop"])), ",")
 
-    counts = [F.size(F.filter(strict, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}")
-              for k, name in enumerate(personal.KINDS)]
+    def count(kind: int) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("bigint")
+
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(personal.KINDS)]
     return found.select("doc_id", *counts, F.sha2(joined(strict).cast("binary"), 256).alias("base_sha256"),
                         joined(spans).alias("spans"))
 

@@ -75,12 +75,12 @@ def test_sources_meet_their_targets(spark, docs, empty):
     made = spark.createDataFrame([(i, sentence(i, 20), "abcc"[i % 4]) for i in range(2000)],
                                  "doc_id bigint, text string, source string")
     taken = {}
-    for r in mixture.mix(made).collect():
+    for r in mixture.mix(made).select("source", "mix.*").collect():
         taken.setdefault(r.source, [r.target, 0])[1] += r.size * r.copies
         assert 0 <= r.copies <= 3
     assert {s: t for s, (t, _) in taken.items()} == {"a": 25000, "b": 10000, "c": 5000}
     assert all(abs(n - t) <= 20 for t, n in taken.values())
-    assert all(r.copies == 0 for r in mixture.mix(docs).where("text is null or text = ''").collect())
+    assert all(r.mix.copies == 0 for r in mixture.mix(docs).where("text is null or text = ''").collect())
     assert mixture.mix(empty).count() == 0
 
 
