@@ -29,14 +29,16 @@ from cardiokit.sources import tables
 CLEAN = ("record_id", *P.CLEAN_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the session's file systems hold a path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def _list(spark: SparkSession, path: str) -> list[str]:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none where it doesn't exist."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -47,8 +49,8 @@ def _list(spark: SparkSession, path: str) -> list[str]:
 
 def last_commit(spark: SparkSession, store: str):
     """(version, table folder, last loaded_at) of the latest complete commit, or None."""
-    done = [n for n in _list(spark, f"{store}/commits")
-            if _exists(spark, f"{store}/commits/{n}/_SUCCESS")]
+    done = [n for n in list_names(spark, f"{store}/commits")
+            if exists(spark, f"{store}/commits/{n}/_SUCCESS")]
     if not done:
         return None
     rows = spark.read.json([f"{store}/commits/{n}" for n in done])
