@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardiokit.llm.links import components, forest, hubs, in_tile_pairs, stored, with_roots
+from cardiokit.llm.links import among, components, forest, hubs, in_tile_pairs, stored, with_roots
 from cardiokit.llm.textbytes import NOT_SPACE, mixed, run_hashes, whole_runs, word_hashes, words_of
 
 SHINGLE_WORDS = 5
@@ -189,9 +189,10 @@ def link_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     nearby = with_roots(components(hubs(keyed))).join(first.select(F.col("id").alias("node"), "n", "signature"), "node")
     alike = in_tile_pairs(nearby, F.lit(1), TILE_SIGNATURES).groupBy("component", "left", "right").applyInArrow(
         _alike, "a bigint, b bigint")
-    groups = with_roots(components(alike))
+    groups = stored(with_roots(components(alike)), "candidates")
     shingles = F.arrow_udf(_shingles, "array<bigint>").asNondeterministic()
-    members = (groups.join(docs.select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text")), "node")
+    texts = among(docs, key, groups).select(F.col(key).cast("bigint").alias("node"), F.col(text).alias("text"))
+    members = (groups.join(texts, "node")
                .select("node", "component", shingles("text").alias("shingles")))
     tasks = in_tile_pairs(members.where(F.size("shingles") > 0), F.size("shingles") + TEXT_WEIGHT, TILE_WEIGHT)
     links = tasks.groupBy("component", "left", "right").applyInArrow(_compare, "a bigint, b bigint")

@@ -9,11 +9,14 @@ one task: large groups are cut into tiles, and each pair of tiles is a task.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardiokit.session import new_output_dir
 
+FILTER_BITS = 27  # 16 MB
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a step's rows to the session's shared folder and read them back."""
@@ -22,6 +25,28 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
+def among(rows: DataFrame, key: str, nodes: DataFrame) -> DataFrame:
+    """Rows whose key is among ``nodes`` (column node), and few others.
+
+    The nodes set bits of a filter of a fixed size, so rows drop out where they
+    are read, before any shuffle. Others that share a bit pass: one in a
+    hundred at a million nodes, ever more beyond. A join settles them.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64("node"), 64 - FILTER_BITS)
+    words = (nodes.select(slot.alias("slot")).groupBy(F.shiftrightunsigned("slot", 6).alias("place"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))).toArrow()
+    held = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    held[words["place"].to_numpy()] = words["bits"].to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(held)
+
+    def passes(slots: pa.Array) -> pa.Array:
+        slot = slots.fill_null(0).to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[slot >> 6] >> (slot & 63)) & 1 > 0)
+
+    own = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("bigint")), 64 - FILTER_BITS)
+    return rows.where(F.arrow_udf(passes, "boolean")(own))
+
+
 def hubs(keyed: DataFrame) -> DataFrame:
     """Link every node to the smallest node it shares a key with.
 
