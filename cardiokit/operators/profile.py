@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cardiokit.functions import columns as C
 from cardiokit.functions import presets as P
+from cardiokit.operators import ranking
 
 
 # --------------------------------------------------------------------------
@@ -282,25 +283,43 @@ _MOMENTS = T.StructType([
 ])
 
 
+#: Rows that a task turns into moments at once.
+MOMENT_ROWS = 200_000
+
+
+def _stretches(batches, n_rows):
+    """Tables of successive batches with about ``n_rows`` rows each."""
+    import pyarrow as pa
+
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= n_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if sum(b.num_rows for b in held):
+        yield pa.Table.from_batches(held)
+
+
 def _partition_moments(pairs, names):
-    """Per-partition centred moments of each pair over rows where both are present.
+    """Centred moments of each pair over rows where both are present, per stretch of a partition.
 
-    Columns are shifted by their partition mean first, so the sums of
-    squares below lose no precision to cancellation; all pairs then come
-    from four matrix products.
+    Columns are shifted by their mean first, so the sums of squares below
+    lose no precision to cancellation; all pairs then come from four matrix
+    products.
     """
     index = {n: k for k, n in enumerate(names)}
     ia = [index[a] for a, _ in pairs]
     ib = [index[b] for _, b in pairs]
 
     def run(batches):
+        for table in _stretches(batches, MOMENT_ROWS):
+            yield moments(table)
+
+    def moments(table):
         import numpy as np
         import pyarrow as pa
 
-        parts = [b for b in batches if b.num_rows]
-        if not parts:
-            return
-        table = pa.Table.from_batches(parts)
         x = np.column_stack([table.column(n).to_numpy(zero_copy_only=False).astype("float64")
                              for n in names])
         m = ~np.isnan(x)
@@ -334,7 +353,7 @@ def _partition_moments(pairs, names):
         schema = pa.schema([(f.name, pa.string() if f.name in ("a", "b")
                              else pa.int64() if f.name == "n" else pa.float64())
                             for f in _MOMENTS.fields])
-        yield pa.RecordBatch.from_pydict(out, schema=schema)
+        return pa.RecordBatch.from_pydict(out, schema=schema)
 
     return run
 
@@ -342,8 +361,8 @@ def _partition_moments(pairs, names):
 def pairwise_correlations(df: DataFrame, pairs, names) -> DataFrame:
     """Pearson r of each (a, b) pair over rows where both are non-NULL.
 
-    Each task reduces its rows to centred moments per pair with NumPy; the
-    small per-task tables are merged with the parallel update of Chan et
+    Each task reduces stretches of its rows to centred moments per pair with
+    NumPy; the small tables are merged with the parallel update of Chan et
     al., so the plan is one scan plus a shuffle of a few rows per task.
     r is NULL with fewer than two rows or a constant column, 1 on the
     diagonal, and the same for (a, b) and (b, a).
@@ -404,23 +423,17 @@ def class_value_counts(df: DataFrame, features=P.CONTINUOUS) -> DataFrame:
     return value_counts(rows, features, by=(P.LABEL,))
 
 
-VALUE_BUCKETS = 4096
-
-
-def values_at_ranks(vc: DataFrame, keys, wanted: DataFrame, buckets: int = VALUE_BUCKETS) -> DataFrame:
+def values_at_ranks(vc: DataFrame, keys, wanted: DataFrame, buckets: int = ranking.DEFAULT_BUCKETS) -> DataFrame:
     """The value at each wanted 1-based rank ``k`` of a group's sorted values.
 
     ``vc`` holds ``(*keys, value, count)``; ``wanted`` holds ``(*keys, k)``.
-    Values are cut into equal-width buckets per group; bucket totals (a
-    small table) locate the bucket holding each rank, and only the values
-    of those buckets are ranked exactly. No window spans a whole group.
+    Distinct values are cut into buckets of about equal size per group; bucket
+    totals (a small table) locate the bucket holding each rank, and only the
+    values of those buckets are ranked exactly. No window spans a whole group.
     """
     keys = list(keys)
-    rng = vc.groupBy(*keys).agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    b = F.when(width > 0, F.least(F.floor((F.col("value") - F.col("_lo")) / width * buckets),
-                                   F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-    vcb = vc.join(F.broadcast(rng), keys).withColumn("_b", b).drop("_lo", "_hi")
+    vcb = (vc.join(F.broadcast(ranking.cut_points(vc, keys, "value", buckets)), keys)
+           .withColumn("_b", ranking.range_of(F.col("value"), F.col("_cuts"), buckets)).drop("_cuts"))
     totals = vcb.groupBy(*keys, "_b").agg(F.sum("count").alias("_c"))
     upto = Window.partitionBy(*keys).orderBy("_b")
     totals = totals.withColumn("_upto", F.sum("_c").over(upto)).withColumn(

@@ -2,7 +2,8 @@
 
 A window partitioned by model and ordered by score puts every row of a
 model into one task. Here rows are first cut into ``buckets`` contiguous
-score ranges per group. Per-bucket totals are a small table (groups x
+score ranges per group, at quantiles from a sketch, so that each range holds
+about equally many rows however crowded the scores are. Per-bucket totals are a small table (groups x
 buckets rows) whose running sum gives each bucket's offset; the offsets are
 joined back and the exact running totals finished by a window per
 (group, bucket), which spreads the work over many tasks. The join side is
@@ -11,21 +12,30 @@ bounded by groups x buckets, so Spark's size check broadcasts it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 4096
+DEFAULT_BUCKETS = 1024
+
+
+def cut_points(df: DataFrame, by, value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Per group ``_cuts``: values that part its rows into ``buckets`` ranges of about equal size."""
+    shares = [k / buckets for k in range(1, buckets)]
+    return df.groupBy(*by).agg(F.percentile_approx(value, shares, 10 * buckets).alias("_cuts"))
+
+
+def range_of(value: Column, cuts: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """How many cut points are at or below a value, by binary search."""
+    steps = [1 << k for k in reversed(range(buckets.bit_length()))]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda place, step: F.when(
+        F.get(cuts, place + step - 1) <= value, place + step).otherwise(place))
 
 
 def with_desc_buckets(df: DataFrame, by, score: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add ``_bucket``: 0 holds each group's highest scores, ties share a bucket."""
     by = list(by)
-    rng = df.groupBy(*by).agg(F.min(score).alias("_lo"), F.max(score).alias("_hi"))
-    frac = F.when(F.col("_hi") > F.col("_lo"),
-                  (F.col("_hi") - F.col(score)) / (F.col("_hi") - F.col("_lo"))).otherwise(F.lit(0.0))
-    frac = F.when(F.isnan(frac), F.lit(0.0)).otherwise(frac)
-    bucket = F.least(F.floor(frac * buckets), F.lit(buckets - 1)).cast("int")
-    return df.join(rng, by).withColumn("_bucket", bucket).drop("_lo", "_hi")
+    bucket = F.lit(buckets - 1) - range_of(F.col(score), F.col("_cuts"), buckets)
+    return df.join(cut_points(df, by, score, buckets), by).withColumn("_bucket", bucket).drop("_cuts")
 
 
 def running_totals_desc(df: DataFrame, by, score: str, sums, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiokit import session
-from cardiokit.functions import presets as P
-from cardiokit.operators import clean, requests as req, scoring
+from cardiokit.operators import clean, requests as req, scoring, svm
 from cardiokit.sources import bundles as bnd
 from cardiokit.sources import tables
 
@@ -130,7 +129,8 @@ def support_vector_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Support vectors per class of each stored SVM.
 
     RBF bundles store their support vectors; for a linear bundle they are
-    the clean rows on or inside the margin, ``y (w . x + b) <= 1``.
+    the clean rows on or inside the margin, ``y (w . x + b) <= 1``, counted
+    for all linear bundles in one scan. An invalid linear bundle has nulls.
     """
     b, w = tables.bundles(spark, folder), tables.bundle_weights(spark, folder)
     dual = (w.filter(F.col("tensor") == "svm_dual")
@@ -138,30 +138,13 @@ def support_vector_counts(spark: SparkSession, folder: str) -> DataFrame:
     rbf = dual.groupBy("bundle_id").agg(
         F.count_if(F.col("value") < 0).alias("sv0"), F.count_if(F.col("value") > 0).alias("sv1"),
         F.count(F.lit(1)).alias("total")).withColumn("ratio", F.lit(None).cast("double"))
-    parts = [rbf]
-    linear_ids = [r["bundle_id"] for r in b.filter(F.col("svm_kernel") == "linear").select("bundle_id").collect()]
-    if linear_ids:
-        clean_rows = clean.clean_rows(tables.heart_rows(spark, folder))
-        for bundle_id in linear_ids:
-            bundle = bnd.load_bundle(b, w, bundle_id)
-            coef = bundle.tensors["svm_coef"][0]
-            margin = F.lit(float(bundle.tensors["svm_intercept"][0, 0]))
-            for k, name in enumerate(P.FEATURES):
-                x = (F.col(name).cast("double") - float(bundle.mean[k])) / float(bundle.scale[k])
-                margin = margin + x * float(coef[k])
-            y = F.when(F.col(P.LABEL) == 1, 1.0).otherwise(-1.0)
-            inside = y * margin <= 1
-            counts = clean_rows.agg(
-                F.count_if(inside & (F.col(P.LABEL) == 0)).alias("sv0"),
-                F.count_if(inside & (F.col(P.LABEL) == 1)).alias("sv1"),
-                F.count(F.lit(1)).alias("rows"))
-            parts.append(counts.select(
-                F.lit(bundle_id).cast("bigint").alias("bundle_id"), "sv0", "sv1",
-                (F.col("sv0") + F.col("sv1")).alias("total"),
-                F.try_divide((F.col("sv0") + F.col("sv1")).cast("double"), F.col("rows")).alias("ratio")))
-    allparts = parts[0]
-    for p in parts[1:]:
-        allparts = allparts.unionByName(p)
+    is_linear = bnd.bundle_checks(b, w).where("svm_kernel = 'linear'").select("bundle_id", "is_valid").collect()
+    planes = bnd.linear_planes(w, [r["bundle_id"] for r in is_linear if r["is_valid"]])
+    allparts = rbf.unionByName(svm.margin_counts(clean.clean_rows(tables.heart_rows(spark, folder)), planes)
+                               .withColumn("ratio", F.try_divide(F.col("total").cast("double"), F.col("rows"))).drop("rows"))
+    invalid = [(r["bundle_id"],) for r in is_linear if not r["is_valid"]]
+    if invalid:
+        allparts = allparts.unionByName(spark.createDataFrame(invalid, "bundle_id bigint"), allowMissingColumns=True)
     rows = F.array(F.struct(F.lit(0).alias("target"), F.col("sv0").alias("support_vectors")),
                    F.struct(F.lit(1).alias("target"), F.col("sv1").alias("support_vectors")))
     return allparts.select("bundle_id", F.inline(rows), "total", "ratio").select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardiokit import session
 from cardiokit.functions import presets as P
 from cardiokit.operators import clean, evaluate as ev, mlp, split as S, svm
+from cardiokit.plans import requests
 from cardiokit.sources import bundles as bnd
 from cardiokit.sources import tables
 
@@ -235,6 +236,23 @@ def train_and_compare(spark: SparkSession, folder: str, max_epochs: int = P.MAX_
         F.lit(sizes.get("test", 0)).cast("bigint").alias("test_rows"))
 
 
+def train_and_score(spark: SparkSession, folder: str, max_epochs: int = P.MAX_EPOCHS,
+                    landmarks: int = P.N_LANDMARKS, seed: int = P.SEED, output: str | None = None) -> DataFrame:
+    """Train both models on the labelled rows and score every request with the saved bundle.
+
+    ``output`` (default: a fresh folder below the shared one) gets all that
+    ``train_and_compare`` writes; its ``bundle`` folder is what the scoring
+    jobs take as ``models``. Requests are read after the bundle is saved.
+    """
+    out = output or session.new_output_dir(spark, "train_and_score")
+    train_and_compare(spark, folder, max_epochs, landmarks, seed, out)
+    saved = tables.bundles(spark, f"{out}/bundle").select("ann_threshold", "svm_threshold").first()
+    scored = requests.score_records(spark, folder, models=f"{out}/bundle")
+    first = scored.columns[:scored.columns.index("ann_pred")]
+    return scored.select(*first, *[F.lit(saved[name]).alias(name) for name in saved.asDict()],
+                         *scored.columns[len(first):])
+
+
 def _holdout_scores(prep: Prepared, bundle: bnd.Bundle) -> DataFrame:
     """Both models' probabilities on validation and test rows, in long form."""
     from cardiokit.operators import scoring

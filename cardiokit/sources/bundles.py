@@ -3,8 +3,8 @@
 A bundle is one row of ``bundles`` (kernel, SVM and Platt parameters,
 thresholds) plus its tensors in ``bundle_weights``, one row per cell.
 Scoring loads a bundle once on the driver, after checking its shape, and
-ships the arrays to executors as a broadcast variable. The size of what is
-collected is checked before it is collected.
+ships the arrays to executors as a broadcast variable: 112 bytes for each
+support vector, however many a bundle has.
 """
 
 from __future__ import annotations
@@ -39,10 +39,6 @@ KERNEL_SHAPES = {
     "rbf": {"svm_support": (None, N_FEATURES), "svm_dual": (None, 1)},
 }
 
-# The most weight cells a bundle may hold to be loaded on the driver and
-# broadcast: about 40 MB of doubles, i.e. some 200,000 support vectors.
-MAX_BUNDLE_CELLS = 5_000_000
-
 
 def expected_shapes(spark: SparkSession) -> DataFrame:
     """(svm_kernel, tensor, rows, cols); rows NULL means one per support vector."""
@@ -138,6 +134,32 @@ def latest_bundle_id(bundles: DataFrame, rank: int = 1) -> int:
     return int(rows[rank - 1]["bundle_id"])
 
 
+def arrays(cells: DataFrame) -> dict[str, np.ndarray]:
+    """Tensors from their cells, which come to the driver as columns, 16 bytes a cell and its name's number."""
+    table = cells.select("tensor", "i", "j", "value").toArrow().combine_chunks()
+    names = table["tensor"].combine_chunks().dictionary_encode()
+    i, j, value = (table[c].to_numpy() for c in ("i", "j", "value"))
+    tensors = {}
+    for k, name in enumerate(names.dictionary.to_pylist()):
+        own = names.indices.to_numpy() == k
+        tensors[name] = np.zeros((i[own].max() + 1, j[own].max() + 1))
+        tensors[name][i[own], j[own]] = value[own]
+    return tensors
+
+
+def linear_planes(weights: DataFrame, bundle_ids: list[int]) -> dict[int, np.ndarray]:
+    """Weights of the raw features, and the intercept, of valid linear bundles."""
+    needed = weights.filter(F.col("bundle_id").isin(bundle_ids)
+                            & F.col("tensor").isin("scaler_mean", "scaler_scale", "svm_coef", "svm_intercept"))
+    cells = needed.select("bundle_id", "tensor", "j", "value").toPandas()
+    planes = {}
+    for bundle_id, own in cells.groupby("bundle_id"):
+        mean, scale, coef, intercept = (own[own["tensor"] == name].sort_values("j")["value"].to_numpy() for name in (
+            "scaler_mean", "scaler_scale", "svm_coef", "svm_intercept"))
+        planes[int(bundle_id)] = np.append(coef / scale, intercept - mean @ (coef / scale))
+    return planes
+
+
 def load_bundle(bundles: DataFrame, weights: DataFrame, bundle_id: int | None = None,
                 check: bool = True) -> Bundle:
     """Check and collect one bundle (default: the latest created)."""
@@ -152,20 +174,7 @@ def load_bundle(bundles: DataFrame, weights: DataFrame, bundle_id: int | None =
         if not verdict["is_valid"]:
             raise ValueError(f"bundle {bundle_id} is not valid: {verdict['problems']}")
     cells = weights.filter(F.col("bundle_id") == bundle_id)
-    n = cells.count()
-    if n > MAX_BUNDLE_CELLS:
-        raise ValueError(f"bundle {bundle_id} has {n} cells, more than {MAX_BUNDLE_CELLS} can be broadcast")
-    grouped: dict[str, list] = {}
-    for r in cells.select("tensor", "i", "j", "value").collect():
-        grouped.setdefault(r["tensor"], []).append((r["i"], r["j"], r["value"]))
-    tensors = {}
-    for name, items in grouped.items():
-        rows = max(i for i, _, _ in items) + 1
-        cols = max(j for _, j, _ in items) + 1
-        arr = np.zeros((rows, cols))
-        for i, j, v in items:
-            arr[i, j] = v
-        tensors[name] = arr
+    tensors = arrays(cells)
     h = head[0]
     return Bundle(
         bundle_id=int(h["bundle_id"]), svm_kernel=h["svm_kernel"], svm_c=h["svm_c"],

@@ -186,3 +186,20 @@ def test_grid_search_saves_the_whole_refitted_model(spark, scratch, monkeypatch)
                                  t["svm_intercept"][0, 0])
     assert np.allclose(margins, rows["margin"], atol=1e-3)
     assert np.allclose(t["scaler_mean"][0], prep.scaler.mean)
+
+
+def test_requests_are_scored_with_the_bundle_just_trained(spark, scratch, monkeypatch):
+    from cardiokit.plans import requests
+
+    monkeypatch.setattr(svm, "candidates", lambda: [(1.0, "linear", "scale")])
+    out = f"{scratch}/run"
+    scored = training.train_and_score(spark, folder("sf0.001"), max_epochs=40, landmarks=20, output=out)
+    rows = scored.orderBy("request_id").toPandas()
+    assert len(rows) and rows["request_id"].is_unique
+    for name in ("ann", "svm"):
+        known = rows[rows[f"{name}_prob"].notna()]
+        assert known[f"{name}_threshold"].between(0.15, 0.75).all() and known[f"{name}_threshold"].nunique() == 1
+        assert ((known[f"{name}_prob"] >= known[f"{name}_threshold"]) == (known[f"{name}_pred"] == 1)).all()
+    again = requests.score_records(spark, folder("sf0.001"), models=f"{out}/bundle").orderBy("request_id").toPandas()
+    assert np.allclose(again["mean_prob"], rows["mean_prob"], equal_nan=True)
+    assert (spark.read.parquet(f"{out}/metrics").toPandas()["auc"] >= 0.75).all()

@@ -84,8 +84,20 @@ def test_bundle_round_trip(spark, scratch):
         assert bnd.same_values(original, again)
 
 
-def test_oversized_bundle_is_refused(spark, monkeypatch):
+def test_large_bundle_scores_like_a_small_one(spark):
+    from cardiokit.operators import scoring
+
     path = folder("sf0.001")
-    monkeypatch.setattr(bnd, "MAX_BUNDLE_CELLS", 10)
-    with pytest.raises(ValueError):
-        bnd.load_bundle(tables.bundles(spark, path), tables.bundle_weights(spark, path))
+    b, w = tables.bundles(spark, path), tables.bundle_weights(spark, path)
+    kernel = next(x for x in (bnd.load_bundle(b, w, bnd.latest_bundle_id(b, k)) for k in (1, 2, 3)) if x.svm_kernel == "rbf")
+    # Every support vector 400 times, with as much less weight, gives the same margins.
+    many = w.where(f"bundle_id = {kernel.bundle_id} and tensor in ('svm_support', 'svm_dual')")
+    m = len(kernel.tensors["svm_dual"])
+    many = many.selectExpr("*", "explode(sequence(0, 399)) as turn").selectExpr(
+        "bundle_id", "tensor", f"i + {m} * turn as i", "j", "if(tensor = 'svm_dual', value / 400, value) as value")
+    rest = w.where(f"bundle_id = {kernel.bundle_id} and tensor not in ('svm_support', 'svm_dual')")
+    large = bnd.load_bundle(b, rest.unionByName(many), kernel.bundle_id)
+    assert large.tensors["svm_support"].shape == (400 * m, 13)
+    requests = tables.score_requests(spark, path).limit(20).persist()
+    one, other = ([r.margin for r in scoring.svm_score(requests, x).orderBy("request_id").collect()] for x in (kernel, large))
+    assert one == pytest.approx(other, abs=1e-6)
