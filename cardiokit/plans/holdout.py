@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiokit import session
-from cardiokit.operators import evaluate as ev
+from cardiokit.operators import evaluate as ev, mcnemar
 from cardiokit.sources import tables
 
 
@@ -77,3 +77,8 @@ def evaluate_holdout_scores(spark: SparkSession, folder: str, output: str | None
 def calibration_bins(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Predicted against observed positive rate per probability bin, model and split."""
     return ev.calibration_bins(_usable(spark, folder), bins=bins)
+
+
+def model_difference_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the network and the SVM differ on the same test records by more than chance."""
+    return mcnemar.difference_test(tables.holdout_scores(spark, folder))
