@@ -13,7 +13,7 @@ offsets of :mod:`cardiokit.operators.ranking`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardiokit.functions import columns as C
@@ -136,15 +136,18 @@ def predict(scores: DataFrame, thresholds: DataFrame, by=("model",)) -> DataFram
             .withColumn("predicted", (F.col("score") >= F.col("threshold")).cast("int")))
 
 
+def confusion_cells(count: Column | int = 1) -> list[Column]:
+    """Aggregates tn, fp, fn and tp of columns ``label`` and ``predicted``; each row stands for ``count`` rows."""
+    y, p = F.col("label"), F.col("predicted")
+    of = F.lit(count) if isinstance(count, int) else count
+    cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
+    return [F.sum(F.when((y == actual) & (p == guess), of).otherwise(0)).cast("bigint").alias(name)
+            for name, (actual, guess) in cells.items()]
+
+
 def confusion_counts(predicted: DataFrame, by=("model",)) -> DataFrame:
     """tn, fp, fn, tp per group (zero cells kept)."""
-    y, p = F.col("label"), F.col("predicted")
-    return predicted.groupBy(*by).agg(
-        F.first("threshold").alias("threshold"),
-        F.count_if((y == 0) & (p == 0)).cast("bigint").alias("tn"),
-        F.count_if((y == 0) & (p == 1)).cast("bigint").alias("fp"),
-        F.count_if((y == 1) & (p == 0)).cast("bigint").alias("fn"),
-        F.count_if((y == 1) & (p == 1)).cast("bigint").alias("tp"))
+    return predicted.groupBy(*by).agg(F.first("threshold").alias("threshold"), *confusion_cells())
 
 
 def confusion_matrix(counts: DataFrame, by=("model",)) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from cardiokit.functions import columns as C
 from cardiokit.functions import numeric
 from cardiokit.functions import presets as P
-from cardiokit.sources.bundles import Bundle
+from cardiokit.sources.bundles import Bundle, network_layers
 
 REQUEST_KEEP = ("request_id", "site_id", "submitted_at", "received_at")
 SCALED = [f"x_{c}" for c in P.FEATURES]
@@ -129,19 +129,16 @@ def band_expr(mean_prob: Column, high: float = P.BAND_HIGH, medium: float = P.BA
 # Model inputs and scores
 # --------------------------------------------------------------------------
 
+def request_values(ranges=P.CLAMP_RANGES) -> list[Column]:
+    """The 13 features of a request as doubles: sex coded, the rest clamped; NaN as NULL."""
+    return [(C.request_sex("sex") if name == "sex" else clamped(name, ranges) if name in ranges else F.col(name))
+            .cast("double").alias(name) for name in P.FEATURES]
+
+
 def model_inputs(bundle: Bundle, ranges=P.CLAMP_RANGES) -> list[Column]:
-    """Scaled inputs ``x_<feature>``: sex coded, clamped, standardised; NaN as NULL."""
-    out = []
-    for k, name in enumerate(P.FEATURES):
-        if name == "sex":
-            v = C.request_sex("sex")
-        elif name in ranges:
-            v = clamped(name, ranges)
-        else:
-            v = F.col(name)
-        x = (v.cast("double") - F.lit(float(bundle.mean[k]))) / F.lit(float(bundle.scale[k]))
-        out.append(x.alias(f"x_{name}"))
-    return out
+    """The values of a request standardised with the bundle's scaler: ``x_<feature>``."""
+    return [((v - F.lit(float(bundle.mean[k]))) / F.lit(float(bundle.scale[k]))).alias(f"x_{P.FEATURES[k]}")
+            for k, v in enumerate(request_values(ranges))]
 
 
 _SCORE_TYPE = T.StructType([
@@ -151,9 +148,9 @@ _SCORE_TYPE = T.StructType([
 ])
 
 
-def _scorer(spark, bundle: Bundle):
-    """A ``pandas_udf`` over the 13 scaled inputs giving both models' outputs."""
-    payload = {
+def model_parameters(bundle: Bundle) -> dict:
+    """What :func:`model_outputs` needs of a bundle, small enough to broadcast."""
+    return {
         "layers": bundle.network(),
         "kernel": bundle.svm_kernel,
         "coef": bundle.tensors.get("svm_coef"),
@@ -164,36 +161,56 @@ def _scorer(spark, bundle: Bundle):
         "a": float(bundle.platt_a),
         "b": float(bundle.platt_b),
     }
-    shared = spark.sparkContext.broadcast(payload)
+
+
+def model_outputs(x: np.ndarray, p: dict) -> np.ndarray:
+    """Network probability, SVM margin and SVM probability of each row of scaled inputs; NaN where one is NaN."""
+    found = np.full((x.shape[0], 3), np.nan)
+    ok = ~np.isnan(x).any(axis=1)
+    if ok.any():
+        xo = x[ok]
+        if p["kernel"] == "linear":
+            margin = xo @ p["coef"][0] + p["intercept"]
+        else:
+            margin = numeric.rbf_margin(xo, p["support"], p["dual"][:, 0], p["gamma"], p["intercept"])
+        found[ok] = np.column_stack([numeric.mlp_forward(xo, p["layers"]), margin,
+                                     numeric.platt_probability(margin, p["a"], p["b"])])
+    return found
+
+
+def columns_as_matrix(cols) -> np.ndarray:
+    return np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols])
+
+
+def scorer(spark, bundle: Bundle):
+    """A ``pandas_udf`` over the 13 scaled inputs giving both models' outputs."""
+    shared = spark.sparkContext.broadcast(model_parameters(bundle))
 
     @F.pandas_udf(_SCORE_TYPE)
     def score(*cols: pd.Series) -> pd.DataFrame:
-        p = shared.value
-        x = np.column_stack([c.to_numpy(dtype="float64", na_value=np.nan) for c in cols])
-        ok = ~np.isnan(x).any(axis=1)
-        ann = np.full(x.shape[0], np.nan)
-        margin = np.full(x.shape[0], np.nan)
-        if ok.any():
-            xo = x[ok]
-            ann[ok] = numeric.mlp_forward(xo, p["layers"])
-            if p["kernel"] == "linear":
-                margin[ok] = xo @ p["coef"][0] + p["intercept"]
-            else:
-                margin[ok] = numeric.rbf_margin(xo, p["support"], p["dual"][:, 0], p["gamma"],
-                                                p["intercept"])
-        prob = np.full(x.shape[0], np.nan)
-        prob[ok] = numeric.platt_probability(margin[ok], p["a"], p["b"])
-        frame = pd.DataFrame({"ann_prob": ann, "margin": margin, "svm_prob": prob})
-        return frame.where(np.repeat(ok[:, None], 3, axis=1), None)
+        found = pd.DataFrame(model_outputs(columns_as_matrix(cols), shared.value), columns=_SCORE_TYPE.names)
+        return found.astype(object).where(found.notna(), None)
+
+    return score
+
+
+def network_scorer(spark, tensors: dict[str, np.ndarray]):
+    """A ``pandas_udf`` over the 13 unscaled features, none missing, giving the network's probability."""
+    shared = spark.sparkContext.broadcast((tensors["scaler_mean"], tensors["scaler_scale"], network_layers(tensors)))
+
+    @F.pandas_udf("double")
+    def score(*cols: pd.Series) -> pd.Series:
+        mean, scale, layers = shared.value
+        return pd.Series(numeric.mlp_forward((columns_as_matrix(cols) - mean) / scale, layers))
 
     return score
 
 
 def with_scores(first: DataFrame, bundle: Bundle, prefix: str = "") -> DataFrame:
     """Adds ``ann_prob``, ``margin``, ``svm_prob`` (NULL for NULL or NaN inputs)."""
-    scorer = _scorer(first.sparkSession, bundle)
+    score = scorer(first.sparkSession, bundle)
     scaled = first.select("*", *model_inputs(bundle))
-    out = scaled.withColumn("_s", scorer(*[F.col(c) for c in SCALED])).drop(*SCALED)
+    out = scaled.withColumn("_s", score(*[F.col(c) for c in SCALED])).drop(*SCALED)
     return out.select("*", *[F.col(f"_s.{f}").alias(f"{prefix}{f}")
                              for f in ("ann_prob", "margin", "svm_prob")]).drop("_s")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardiokit import session
-from cardiokit.operators import clean, requests as req, scoring, svm
+from cardiokit.operators import clean, explain, requests as req, review, scoring, svm
 from cardiokit.sources import bundles as bnd
 from cardiokit.sources import tables
 
@@ -21,6 +21,10 @@ def _bundle(spark, folder, bundle_id=None, models=None):
     return bnd.load_bundle(tables.bundles(spark, folder), tables.bundle_weights(spark, folder), bundle_id)
 
 
+def _valid_bundles(spark, folder):
+    return bnd.valid_bundles(tables.bundles(spark, folder), tables.bundle_weights(spark, folder))
+
+
 def dedupe_requests(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.dedupe_requests(tables.score_requests(spark, folder))
 
@@ -95,6 +99,28 @@ def bundle_band_shift(spark: SparkSession, folder: str, bundle_a: int | None = N
                                      _bundle(spark, folder, b_id))
 
 
+def explain_scores(spark: SparkSession, folder: str, bundle_id: int | None = None,
+                   models: str | None = None) -> DataFrame:
+    """What each input adds to a request's mean probability of disease."""
+    return explain.explain_scores(_first(spark, folder), _bundle(spark, folder, bundle_id, models))
+
+
+def raised_risk_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests in a higher risk band today than under the bundle in force when they arrived."""
+    return review.raised_risk(_first(spark, folder), _valid_bundles(spark, folder))
+
+
+def evaluate_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Both models of every valid bundle, measured on the clean labelled rows."""
+    found = [bundle for _, bundle in _valid_bundles(spark, folder)]
+    return review.evaluate_bundles(clean.clean_rows(tables.heart_rows(spark, folder)), found)
+
+
+def errors_by_patient_group(spark: SparkSession, folder: str, bundle_id: int | None = None) -> DataFrame:
+    """Missed disease and false alarms of a bundle's models per group of patients."""
+    return review.errors_by_group(clean.clean_rows(tables.heart_rows(spark, folder)), _bundle(spark, folder, bundle_id))
+
+
 def site_request_quality(spark: SparkSession, folder: str, lateness: str = "1 hour") -> DataFrame:
     return req.site_request_quality(tables.score_requests(spark, folder), lateness)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardiokit import session
 from cardiokit.functions import presets as P
-from cardiokit.operators import clean, evaluate as ev, mlp, split as S, svm
+from cardiokit.operators import clean, evaluate as ev, mlp, scoring, split as S, svm
 from cardiokit.plans import requests
 from cardiokit.sources import bundles as bnd
 from cardiokit.sources import tables
@@ -169,14 +169,34 @@ def _network(prep: Prepared, max_epochs: int = P.MAX_EPOCHS, seed: int = P.SEED)
 def mlp_train(spark: SparkSession, folder: str, max_epochs: int = P.MAX_EPOCHS, seed: int = P.SEED,
               output: str | None = None) -> DataFrame:
     """Train the network; save its weights with the scaler; return the weight cells."""
-    prep = Prepared(spark, folder, seed)
+    return _save_network(Prepared(spark, folder, seed), max_epochs, seed, output).filter(F.col("tensor").startswith("ann_"))
+
+
+def _save_network(prep: Prepared, max_epochs: int, seed: int, output: str | None) -> DataFrame:
+    """Train the network and write its weights and scaler, one row per cell."""
     net = _network(prep, max_epochs, seed)
-    weights = mlp.weights_frame(spark, net)
+    weights = mlp.weights_frame(prep.spark, net)
     scaler_rows = ([("scaler_mean", 0, j, m) for j, m in enumerate(prep.scaler.mean)]
                    + [("scaler_scale", 0, j, s) for j, s in enumerate(prep.scaler.scale)])
-    out = output or session.new_output_dir(spark, "mlp_train")
-    weights.unionByName(spark.createDataFrame(scaler_rows, weights.schema)).write.mode("error").parquet(out)
-    return spark.read.parquet(out).filter(F.col("tensor").startswith("ann_"))
+    out = output or session.new_output_dir(prep.spark, "mlp_train")
+    weights.unionByName(prep.spark.createDataFrame(scaler_rows, weights.schema)).write.mode("error").parquet(out)
+    return prep.spark.read.parquet(out)
+
+
+def mlp_score_holdout(spark: SparkSession, folder: str, bundle_id: int | None = None, max_epochs: int = P.MAX_EPOCHS,
+                      seed: int = P.SEED, output: str | None = None) -> DataFrame:
+    """Test rows under a network trained now and under a stored bundle's, to see what retraining would change.
+
+    The new network learns from train rows, stops on validation rows, is
+    saved to ``output`` and scores from there; no value is clamped.
+    """
+    prep = Prepared(spark, folder, seed)
+    fresh = bnd.arrays(_save_network(prep, max_epochs, seed, output))
+    stored = bnd.load_bundle(tables.bundles(spark, folder), tables.bundle_weights(spark, folder), bundle_id).tensors
+    values = [F.col(c).cast("double") for c in P.FEATURES]
+    return prep.assigned.where("split = 'test'").select(
+        "record_id", P.LABEL, scoring.network_scorer(spark, fresh)(*values).alias("fresh_prob"),
+        scoring.network_scorer(spark, stored)(*values).alias("stored_prob"))
 
 
 def mlp_history(spark: SparkSession, folder: str, max_epochs: int = P.MAX_EPOCHS,
@@ -255,11 +275,9 @@ def train_and_score(spark: SparkSession, folder: str, max_epochs: int = P.MAX_EP
 
 def _holdout_scores(prep: Prepared, bundle: bnd.Bundle) -> DataFrame:
     """Both models' probabilities on validation and test rows, in long form."""
-    from cardiokit.operators import scoring
-
     rows = prep.scaled.filter(F.col("split").isin("validation", "test"))
-    scorer = scoring._scorer(prep.spark, bundle)
-    scored = rows.withColumn("_s", scorer(*[F.col("features")[k] for k in range(len(P.FEATURES))]))
+    score = scoring.scorer(prep.spark, bundle)
+    scored = rows.withColumn("_s", score(*[F.col("features")[k] for k in range(len(P.FEATURES))]))
     long = scored.select("record_id", "split", F.col(P.LABEL).alias("label"), F.inline(F.array(
         F.struct(F.lit("ann").alias("model"), F.col("_s.ann_prob").alias("score")),
         F.struct(F.lit("svm").alias("model"), F.col("_s.svm_prob").alias("score")))))

@@ -9,6 +9,7 @@ support vector, however many a bundle has.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from dataclasses import dataclass, field
 
@@ -97,6 +98,10 @@ def bundle_checks(bundles: DataFrame, weights: DataFrame) -> DataFrame:
                     problems.alias("problems")))
 
 
+def network_layers(t: dict[str, np.ndarray]) -> list[np.ndarray]:
+    return [t["ann_w1"], t["ann_b1"][0], t["ann_w2"], t["ann_b2"][0], t["ann_w3"], t["ann_b3"][0]]
+
+
 @dataclass(frozen=True)
 class Bundle:
     """The arrays of one fitted bundle, ready to broadcast."""
@@ -121,8 +126,7 @@ class Bundle:
         return self.tensors["scaler_scale"][0]
 
     def network(self) -> list[np.ndarray]:
-        t = self.tensors
-        return [t["ann_w1"], t["ann_b1"][0], t["ann_w2"], t["ann_b2"][0], t["ann_w3"], t["ann_b3"][0]]
+        return network_layers(self.tensors)
 
 
 def latest_bundle_id(bundles: DataFrame, rank: int = 1) -> int:
@@ -183,6 +187,13 @@ def load_bundle(bundles: DataFrame, weights: DataFrame, bundle_id: int | None =
         cv_f1=h["cv_f1"], tensors=tensors)
 
 
+def valid_bundles(bundles: DataFrame, weights: DataFrame) -> list[tuple[dt.datetime, Bundle]]:
+    """Every valid bundle with the time it was created, oldest first; equal times in order of their ids."""
+    heads = (bundles.join(bundle_checks(bundles, weights).where("is_valid").select("bundle_id"), "bundle_id")
+             .select("created_at", "bundle_id").orderBy("created_at", "bundle_id").collect())
+    return [(created, load_bundle(bundles, weights, bundle_id, check=False)) for created, bundle_id in heads]
+
+
 def weight_cells(spark: SparkSession, bundle_id: int, tensors: dict[str, np.ndarray]) -> DataFrame:
     """Tensors as rows of ``bundle_weights``, one per cell."""
     cells = [(bundle_id, name, int(i), int(j), float(arr[i, j]))
@@ -193,8 +204,6 @@ def weight_cells(spark: SparkSession, bundle_id: int, tensors: dict[str, np.ndar
 
 def bundle_frames(spark: SparkSession, bundle: Bundle, created_at=None):
     """The bundle as (bundles row, bundle_weights rows) DataFrames."""
-    import datetime as dt
-
     created = created_at or dt.datetime.now().replace(microsecond=0)
     head = spark.createDataFrame(
         [(bundle.bundle_id, created, bundle.svm_kernel, float(bundle.svm_c),

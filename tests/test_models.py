@@ -5,8 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardiokit.functions import numeric
-from cardiokit.operators import mlp, svm
+from cardiokit.functions import presets as P
+from cardiokit.operators import clean, mlp, svm
 from cardiokit.plans import training
+from cardiokit.sources import bundles as bnd
+from cardiokit.sources import tables
 
 from conftest import folder
 
@@ -203,3 +206,16 @@ def test_requests_are_scored_with_the_bundle_just_trained(spark, scratch, monkey
     again = requests.score_records(spark, folder("sf0.001"), models=f"{out}/bundle").orderBy("request_id").toPandas()
     assert np.allclose(again["mean_prob"], rows["mean_prob"], equal_nan=True)
     assert (spark.read.parquet(f"{out}/metrics").toPandas()["auc"] >= 0.75).all()
+
+
+def test_fresh_network_beside_a_stored_one(spark, scratch):
+    path = folder("sf0.001")
+    rows = training.mlp_score_holdout(spark, path, max_epochs=25, output=f"{scratch}/net").toPandas()
+    split = training.stratified_split(spark, path).where("split = 'test'").toPandas()
+    assert sorted(rows["record_id"]) == sorted(split["record_id"])
+    y, fresh = rows["target"].to_numpy(), rows["fresh_prob"].to_numpy()
+    assert (fresh[y == 1][:, None] > fresh[y == 0]).mean() >= 0.75
+    features = spark.read.parquet(f"{path}/heart_rows.parquet").where("record_id in (%s)" % ",".join(map(str, rows["record_id"])))
+    stored = bnd.load_bundle(tables.bundles(spark, path), tables.bundle_weights(spark, path))
+    x = clean.complete_rows(features).toPandas().set_index("record_id").loc[rows["record_id"], list(P.FEATURES)].to_numpy(float)
+    assert np.allclose(rows["stored_prob"], numeric.mlp_forward((x - stored.mean) / stored.scale, stored.network()))
