@@ -219,3 +219,18 @@ def test_fresh_network_beside_a_stored_one(spark, scratch):
     stored = bnd.load_bundle(tables.bundles(spark, path), tables.bundle_weights(spark, path))
     x = clean.complete_rows(features).toPandas().set_index("record_id").loc[rows["record_id"], list(P.FEATURES)].to_numpy(float)
     assert np.allclose(rows["stored_prob"], numeric.mlp_forward((x - stored.mean) / stored.scale, stored.network()))
+
+
+def test_large_shards_train_copies_of_the_network_side_by_side():
+    rng = np.random.default_rng(11)
+    n = 4 * mlp.COPY_ROWS
+    x = rng.normal(size=(n, 13))
+    rows = np.column_stack([x, x[:, 0] > 0, np.ones(n)])
+    shapes = mlp.layer_shapes()
+    start = mlp.init_weights(1, shapes)
+    state = {"params": start, "m": 0 * start, "v": 0 * start, "t": 0, "lr": 0.001, "epoch": 1}
+    cfg = {"seed": 1, "batch": 16, "dropout": (0.4, 0.3), "l2": 0.01}
+    found = mlp._train_shard(state, shapes, cfg, 0, [rows[:5000].tobytes(), rows[5000:].tobytes()])
+    assert (found["rows"], found["batches"], found["steps"]) == (n, n // 16, n // 64)
+    p = numeric.mlp_forward(x, mlp.unflatten(found["params"], shapes))
+    assert ((p > 0.5) == (x[:, 0] > 0)).mean() > 0.75
