@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from cardiokit.operators import clean, scoring
@@ -60,6 +61,18 @@ def test_scoring_stream_restart_equals_batch(spark, scratch):
     assert _rounded(got.collect()) == _rounded(batch.collect())
 
 
+def test_earliest_delivery_of_each_request_in_a_partition():
+    def batch(*rows):
+        fields = ["request_id", *streams._ORDER]
+        return pa.RecordBatch.from_pylist([dict.fromkeys(fields, 0) | {"request_id": i, "received_at": t, "age": a}
+                                           for i, t, a in rows], pa.schema([(c, pa.int64()) for c in fields]))
+
+    found = streams._earliest(iter([batch((2, 5, 1), (1, 9, 2)), batch((1, 3, 3), (2, 5, None), (7, 1, 4))]))
+    assert [(r["request_id"], r["received_at"], r["age"]) for b in found for r in b.to_pylist()] == [
+        (1, 3, 3), (2, 5, None), (7, 1, 4)]
+    assert list(streams._earliest(iter([]))) == []
+
+
 def test_hourly_counts_stream_equals_batch(spark, scratch):
     path = folder("sf0.001")
     src = _feed(scratch, path)
