@@ -19,9 +19,14 @@ DEFAULT_BUCKETS = 1024
 
 
 def cut_points(df: DataFrame, by, value: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per group ``_cuts``: values that part its rows into ``buckets`` ranges of about equal size."""
-    shares = [k / buckets for k in range(1, buckets)]
-    return df.groupBy(*by).agg(F.percentile_approx(value, shares, 10 * buckets).alias("_cuts"))
+    """Per group ``_cuts``: values that part its rows into ``buckets`` ranges of about equal size.
+
+    Each partition's rows get cut points first, and these are what a group's
+    are drawn from: no task reads the large sketches of all partitions.
+    """
+    cuts = F.percentile_approx(value, [k / buckets for k in range(1, buckets)], 10 * buckets).alias("_cuts")
+    parts = df.withColumn("_part", F.spark_partition_id()).groupBy(*by, "_part").agg(cuts)
+    return parts.select(*by, F.explode("_cuts").alias(value)).groupBy(*by).agg(cuts)
 
 
 def range_of(value: Column, cuts: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
