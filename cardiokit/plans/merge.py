@@ -59,9 +59,9 @@ def last_commit(spark: SparkSession, store: str):
 
 
 def merge_increment(stored: DataFrame | None, increment: DataFrame) -> DataFrame:
-    """Upsert the clean tuples of ``increment`` into ``stored``."""
-    new = clean.clean_rows(increment)
-    both = new if stored is None else stored.select(*CLEAN).unionByName(new.select(*CLEAN))
+    """Upsert the clean tuples of ``increment`` into ``stored``; one aggregation, and shuffle, serves both."""
+    new = clean.complete_rows(increment).select(*CLEAN)
+    both = new if stored is None else stored.select(*CLEAN).unionByName(new)
     return (both.groupBy(*P.CLEAN_COLUMNS).agg(F.min("record_id").alias("record_id"))
             .select(*CLEAN))
 

@@ -85,3 +85,13 @@ def test_hourly_counts_stream_equals_batch(spark, scratch):
     exp = (req.withColumn("hour_start", F.date_trunc("hour", "submitted_at").cast("timestamp_ntz"))
            .groupBy("site_id", "hour_start").agg(F.count_distinct("request_id").alias("n")).collect())
     assert got == {(r.site_id, r.hour_start): r.n for r in exp}
+
+
+def test_an_increment_is_shuffled_once(spark):
+    rows = tables.heart_rows(spark, folder("sf0.001"))
+    first = merge.merge_increment(None, rows.where("record_id % 2 = 0"))
+    stored = spark.createDataFrame(first.collect(), first.schema)
+    merged = merge.merge_increment(stored, rows.where("record_id % 2 = 1"))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert sorted(merged.collect()) == sorted(clean.clean_rows(rows).select(merged.columns).collect())
