@@ -1,5 +1,10 @@
 """Cleaning rules on small rows built here, odd values included."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from cardiokit.functions import presets as P
 from cardiokit.operators import clean
 from cardiokit.sources import tables
 
@@ -79,3 +84,15 @@ def test_distinct_estimate_within_tolerance(spark):
     exact = {r.source_file: r.distinct_rows for r in clean.source_file_quality(raw).collect()}
     for f, e in est.items():
         assert abs(e - exact[f]) <= max(2, 0.05 * exact[f])
+
+
+def test_file_quality_keeps_one_short_key_per_profile(spark):
+    values = dict(sex="male", target=1, **{c: 1 for c in P.FEATURES if c not in ("sex", "oldpeak")})
+    peaks = [("a", 0.0), ("a", -0.0), ("a", 0.1), ("a", float("nan")), ("a", None), ("b", 0.1)]
+    raw = spark.createDataFrame(peaks, "source_file string, oldpeak double").select(
+        "*", *[F.lit(v).alias(c) for c, v in values.items()])
+    quality = clean.source_file_quality(raw)
+    found = {r.source_file: (r.rows, r.incomplete_rows, r.distinct_rows) for r in quality.collect()}
+    assert found == {"a": (5, 2, 2), "b": (1, 0, 1)}
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", quality._jdf.queryExecution().executedPlan().toString())
+    assert max(len(k.split(", ")) for k in keys) <= 3
