@@ -37,10 +37,14 @@ def range_of(value: Column, cuts: Column, buckets: int = DEFAULT_BUCKETS) -> Col
 
 
 def with_desc_buckets(df: DataFrame, by, score: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Add ``_bucket``: 0 holds each group's highest scores, ties share a bucket."""
+    """Add ``_bucket``: 0 holds each group's highest scores, ties share a bucket.
+
+    The cut points, ``buckets`` numbers a group, go to all tasks: a shuffled
+    join would bring all rows of a group to one.
+    """
     by = list(by)
     bucket = F.lit(buckets - 1) - range_of(F.col(score), F.col("_cuts"), buckets)
-    return df.join(cut_points(df, by, score, buckets), by).withColumn("_bucket", bucket).drop("_cuts")
+    return df.join(F.broadcast(cut_points(df, by, score, buckets)), by).withColumn("_bucket", bucket).drop("_cuts")
 
 
 def running_totals_desc(df: DataFrame, by, score: str, sums, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

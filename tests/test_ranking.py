@@ -29,3 +29,15 @@ def test_ranks_of_crowded_values(spark):
     wanted = spark.createDataFrame([("m", k) for k in (1, 3, 4, 30_000, 60_000)], "model string, k long")
     found = {r.k: r.value for r in profile.values_at_ranks(counts, ["model"], wanted).collect()}
     assert found == {1: 0.0, 3: 0.0, 4: 1 / 2e7, 30_000: 10_000 / 2e7, 60_000: 1e6}
+
+
+def test_rows_of_a_group_are_not_brought_to_one_task_for_their_cut_points(spark):
+    rows = spark.range(1000).selectExpr("id % 2 as model", "cast(id as double) as score")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = ranking.with_desc_buckets(rows, ["model"], "score", 16)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert found.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
