@@ -1,6 +1,7 @@
 """Model training properties: closed forms, kernels, calibration, gradients."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +235,11 @@ def test_large_shards_train_copies_of_the_network_side_by_side():
     assert (found["rows"], found["batches"], found["steps"]) == (n, n // 16, n // 64)
     p = numeric.mlp_forward(x, mlp.unflatten(found["params"], shapes))
     assert ((p > 0.5) == (x[:, 0] > 0)).mean() > 0.75
+
+
+def test_rows_of_a_shard_and_validation_rows_are_packed_apart():
+    features = [[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]
+    batch = pa.record_batch({"shard": pa.array([mlp.VALIDATION, 4, 4], pa.int32()), "features": pa.array(features),
+                             "label": pa.array([1.0, 0.0, 1.0]), "weight": pa.array([1.0, 0.5, 2.0])})
+    found = {r["shard"]: mlp._unpacked([r["rows"]], 2).tolist() for b in mlp._packed([batch]) for r in b.to_pylist()}
+    assert found == {mlp.VALIDATION: [[1, 2, 1, 1]], 4: [[3, 4, 0, 0.5], [5, 6, 1, 2]]}
