@@ -25,8 +25,8 @@ def cut_points(df: DataFrame, by, value: str, buckets: int = DEFAULT_BUCKETS) ->
     are drawn from: no task reads the large sketches of all partitions.
     """
     cuts = F.percentile_approx(value, [k / buckets for k in range(1, buckets)], 10 * buckets).alias("_cuts")
-    parts = df.withColumn("_part", F.spark_partition_id()).groupBy(*by, "_part").agg(cuts)
-    return parts.select(*by, F.explode("_cuts").alias(value)).groupBy(*by).agg(cuts)
+    parts = df.where(F.col(value).isNotNull()).withColumn("_part", F.spark_partition_id()).groupBy(*by, "_part").agg(cuts)
+    return parts.select(*by, F.explode_outer("_cuts").alias(value)).groupBy(*by).agg(cuts)
 
 
 def range_of(value: Column, cuts: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
